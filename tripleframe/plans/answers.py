@@ -104,6 +104,76 @@ def pattern_for_pairs(spark: SparkSession, tables: str, pattern: int) -> DataFra
     return paths.pattern_paths(edges, pattern).select("graph", "start", "end", *paths.PATH_COLUMNS)
 
 
+def path_f(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S->E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 1)
+
+
+def path_b(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S<-E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 2)
+
+
+def path_fb(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S->a<-E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 3)
+
+
+def path_ff(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S->a->E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 4)
+
+
+def path_bb(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S<-a<-E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 5)
+
+
+def path_bf(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S<-a->E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 6)
+
+
+def path_fff(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S->a->b->E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 7)
+
+
+def path_ffb(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S->a->b<-E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 8)
+
+
+def path_bbb(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S<-a<-b<-E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 9)
+
+
+def path_fbb(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S->a<-b<-E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 10)
+
+
+def path_fbf(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S->a<-b->E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 11)
+
+
+def path_bbf(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S<-a<-b->E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 12)
+
+
+def path_bff(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S<-a->b->E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 13)
+
+
+def path_bfb(spark: SparkSession, tables: str) -> DataFrame:
+    """Paths of shape S<-a->b<-E between the logged connection pairs."""
+    return pattern_for_pairs(spark, tables, 14)
+
+
 def find_connections_of(t: DataFrame, log: DataFrame, limit: int = MAX_PATHS) -> DataFrame:
     """``(request_id, rank, pattern, hops, nodes, predicates)``: the first ``limit`` paths per request.
 
