@@ -28,3 +28,20 @@ def test_matches_sql(spark, data_dir, folder, job, sql):
 def test_pattern_matches_sql(spark, data_dir, pattern):
     tables = f"{data_dir}/sf0.01"
     assert_same(an.pattern_for_pairs(spark, tables, pattern), duck(tables), an.PATTERN_PATHS_SQL[pattern])
+
+
+def test_patterns_on_small_file(spark):
+    from pyspark.sql import functions as F
+
+    from tests.test_loading import F4_TURTLE, lines_df
+    from tripleframe.sources import turtle
+
+    t = turtle.read_turtle(lines_df(spark, F4_TURTLE)).select(
+        F.lit("g").alias("graph"), "subject", "predicate", "object"
+    )
+    pairs = spark.createDataFrame(
+        [("g", "<http://example.org/ann>", "<http://example.org/anton>")], "graph string, start string, end string"
+    )
+    edges = an.paths.EndpointEdges(t, pairs, ["graph", "start", "end"])
+    counts = [an.paths.pattern_paths(edges, n).count() for n in sorted(an.paths.PATTERNS)]
+    assert counts == [2, 1, 1, 0, 0, 0, 0, 4, 0, 3, 6, 0, 0, 2]
