@@ -43,6 +43,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bucketed(df: DataFrame, keys: list[str], name: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table bucketed by ``keys`` in the shared folder and scan it back.
+
+    Iterative jobs join the same large table with a changing small one every round. A bucketed scan
+    reports its hash partitioning, so those joins shuffle only the small side; the large side is
+    shuffled once, here. The bucket count follows ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_dir(spark, name)
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    (
+        df.repartition(n, *keys)
+        .write.format("parquet")
+        .bucketBy(n, *keys)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return spark.table(table)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when a count proves it small; otherwise leave the join to shuffle.
 
