@@ -194,3 +194,20 @@ def test_dictionary_round_trip(spark, data_dir):
     )
     assert decoded.count() == 0
     assert rows_of_spark(dictionary.select("graph", "node")) == rows_of_spark(graph_nodes(t))
+
+
+def test_hot_source_is_spread_and_results_unchanged(spark):
+    # A star: one centre holds almost every edge, so it is a hot source of the edge table.
+    edges = [(0, n) for n in range(1, 101)] + [(1, 2), (2, 3)]
+    t = graph(spark, edges)
+    from tripleframe.operators.edges import SaltedEdges
+
+    table = SaltedEdges(traversal.traversal_edges(t), "test_edges")
+    assert [r.src for r in table.hot.collect()] == [iri(0)]
+    assert table.table.select("salt").distinct().count() > 1
+    ranks = scores(pagerank.pagerank(t))
+    assert ranks[iri(0)] == pytest.approx(0.15)
+    assert ranks[iri(50)] == pytest.approx(0.15 + 0.85 * 0.15 / 100)
+    seeds = spark.createDataFrame([("g", iri(0))], "graph string, source string")
+    got = {r.node: r.distance for r in traversal.shortest_paths(t, seeds).collect()}
+    assert len(got) == 101 and got[iri(3)] == 1 and got[iri(0)] == 0
