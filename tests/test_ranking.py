@@ -211,3 +211,17 @@ def test_hot_source_is_spread_and_results_unchanged(spark):
     seeds = spark.createDataFrame([("g", iri(0))], "graph string, source string")
     got = {r.node: r.distance for r in traversal.shortest_paths(t, seeds).collect()}
     assert len(got) == 101 and got[iri(3)] == 1 and got[iri(0)] == 0
+
+
+def test_bitset_bfs_matches_per_source_bfs_over_many_chunks(spark, data_dir):
+    t = rk.social_graph(rk.read_triples(spark, f"{data_dir}/sf0.01"))
+    seeds = graph_nodes(t).withColumnRenamed("node", "source")
+    assert seeds.count() > 2 * traversal.BITS
+    edges = traversal.traversal_edges(t)
+    per_source = traversal.bfs(edges, seeds, count_paths=False)
+    want = {(r.graph, r.node): r.farness for r in traversal.farness(per_source, seeds).collect()}
+    got = {(r.graph, r.node): r.farness for r in traversal.closeness_of(edges, seeds).collect()}
+    assert got == want
+    index = traversal.source_index(seeds)
+    exploded = traversal.explode_levels(traversal.reach_levels(edges, index), index)
+    assert rows_of_spark(exploded) == rows_of_spark(per_source.select("graph", "source", "node", "distance"))
