@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleframe.functions.terms import is_literal, is_resource, term_label
+from tripleframe.functions.terms import is_literal, is_resource, literal_datatype, literal_lang, term_label
 from tripleframe.sources.triples import graph_nodes
 from tripleframe.vocab import RDF_TYPE
 
@@ -227,3 +227,15 @@ def graph_profile(t: DataFrame) -> DataFrame:
             "out_max",
         )
     )
+
+
+def literal_languages(t: DataFrame) -> DataFrame:
+    """``(graph, lang, datatype, nr)``: literal-valued triples per language tag and datatype.
+
+    A plain literal has both null; a literal without a closing quote is counted with both null too.
+    """
+    return (
+        t.filter(is_literal("object"))
+        .groupBy("graph", literal_lang("object").alias("lang"), literal_datatype("object").alias("datatype"))
+        .agg(F.count(F.lit(1)).alias("nr"))
+    )

@@ -244,3 +244,21 @@ SELECT graph, translate(subject, '"''`´', '') AS subject, translate(predicate,
        translate(object, '"''`´', '') AS object
 FROM triples
 """
+
+
+def literal_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Literal-valued triples per graph, language tag and datatype."""
+    return stats.literal_languages(read_triples(spark, tables))
+
+
+_LITERAL_SQL_PATTERN = r'(?s)^"((?:[^"\\]|\\.)*)"(.*)$'
+
+LITERAL_LANGUAGES_SQL = f"""
+WITH l AS (SELECT graph, object,
+                  CASE WHEN regexp_matches(object, '{_LITERAL_SQL_PATTERN}')
+                       THEN regexp_extract(object, '{_LITERAL_SQL_PATTERN}', 2) END AS rest
+           FROM {VALID_TRIPLES_SQL} WHERE object LIKE '"%')
+SELECT graph, nullif(regexp_extract(rest, '^@(.+)$', 1), '') AS lang,
+       nullif(regexp_extract(rest, '^\\^\\^(<.*>)$', 1), '') AS datatype, count(*) AS nr
+FROM l GROUP BY 1, 2, 3
+"""
