@@ -225,3 +225,12 @@ def test_bitset_bfs_matches_per_source_bfs_over_many_chunks(spark, data_dir):
     index = traversal.source_index(seeds)
     exploded = traversal.explode_levels(traversal.reach_levels(edges, index), index)
     assert rows_of_spark(exploded) == rows_of_spark(per_source.select("graph", "source", "node", "distance"))
+
+
+def test_two_pass_path_counts_match_per_source_bfs(spark, data_dir):
+    t = rk.social_graph(rk.read_triples(spark, f"{data_dir}/sf0.01"))
+    seeds = graph_nodes(t).withColumnRenamed("node", "source").orderBy("graph", "source").limit(80)
+    edges = traversal.traversal_edges(t)
+    want = rows_of_spark(traversal.bfs(edges, seeds))
+    got = rows_of_spark(traversal.counted_paths(edges, seeds))
+    assert got == want and sum(want.values()) > 80
