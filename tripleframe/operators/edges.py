@@ -45,8 +45,11 @@ class SaltedEdges:
         )
 
     def join(self, side: DataFrame, how: str = "inner", broadcast_side: bool = False) -> DataFrame:
-        """Edges joined with ``side`` on ``(graph, src)``; ``how`` is ``inner`` or ``left`` (edges kept)."""
-        salted = self.salted(side)
+        """Edges joined with ``side`` on ``(graph, src)``; ``how`` is ``inner`` or ``left`` (edges kept).
+
+        A broadcast side needs no salting: the edges are then read where they lie and every edge
+        meets its source's row once. Only a shuffled side is repeated over the hot sources' salts.
+        """
         if broadcast_side:
-            salted = F.broadcast(salted)
-        return self.table.join(salted, ["graph", "src", "salt"], how).drop("salt")
+            return self.table.join(F.broadcast(side), ["graph", "src"], how).drop("salt")
+        return self.table.join(self.salted(side), ["graph", "src", "salt"], how).drop("salt")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# A side of a join is broadcast only after counting it; this many rows of a few short strings
-# stay well inside the default executor broadcast budget.
-BROADCAST_MAX_ROWS = 200_000
+# A side of a join is broadcast only after counting it; this many rows of a few strings (about
+# 200 bytes each) is close to Spark's default 10 MB broadcast budget.
+BROADCAST_MAX_ROWS = 50_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +43,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`cut_lineage`, and also return the row count, observed during the same job.
+
+    Loops that stop on an empty round need the size of every round; observing it while the round
+    is written saves a second job per round.
+    """
+    seen = Observation()
+    stored = df.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return stored, int(seen.get["rows"])
+
+
 def bucketed(df: DataFrame, keys: list[str], name: str, buckets: int | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table bucketed by ``keys`` in the shared folder and scan it back.
 
