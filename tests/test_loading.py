@@ -199,3 +199,15 @@ def test_load_turtle_requests(spark, data_dir, tmp_path):
     out = loading.load_turtle_graph(spark, tables, str(tmp_path / "store"))
     per_graph = {r.graph: r["count"] for r in out.groupBy("graph").count().collect()}
     assert per_graph == {"campus": loading.read_turtle(spark, tables).count()}
+
+
+def test_store_catalog_replaces_base_copies(spark, tmp_path):
+    base = spark.createDataFrame(
+        [("old", "<a>", "<p>", "<b>"), ("kept", "<a>", "<p>", "<c>")],
+        "graph string, subject string, predicate string, object string",
+    )
+    store = GraphStore(spark, str(tmp_path / "store"), base=base)
+    rows = spark.createDataFrame([("<x>", "<p>", "<y>")] * 3, "subject string, predicate string, object string")
+    store.save("old", rows, "overwrite")
+    store.save("new", rows, "errorifexists")
+    assert {(r.graph, r.n_edges) for r in store.catalog().collect()} == {("old", 3), ("kept", 1), ("new", 3)}
