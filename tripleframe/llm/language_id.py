@@ -28,10 +28,10 @@ ORDER = 3
 TEXTS_PER_LANGUAGE = 2000
 SAMPLE_SEED = 17
 UNDETERMINED = "und"
-# Texts that need more bits a byte than this under every language are in none of them.
-MOST_BITS_PER_BYTE = 6.0
+# Texts that no language codes in fewer bits a byte than plain bytes take are in none of them.
+MOST_BITS_PER_BYTE = 8.0
 # Texts are scored in portions of about this many bytes.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 256 << 10
 START = b"\n" * ORDER
 
 
@@ -81,17 +81,41 @@ def gram_counts(labelled: DataFrame, text: str, language: str) -> DataFrame:
     return counted.groupBy("language", "gram").agg(F.sum("n").alias("n"))
 
 
+class Index:
+    """Finds numbers in a sorted array: by a hash table with one place for each hash, else by bisection."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.shift = np.uint32(32 - min(24, max(8, (8 * len(keys)).bit_length())))
+        self.places = np.zeros(1 << (32 - int(self.shift)), np.int32)
+        self.places[self.hashed(keys)] = np.arange(len(keys))
+
+    def hashed(self, codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint32(0x9E3779B1)) >> self.shift
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each code, and whether it is there at all."""
+        at = self.places[self.hashed(codes)]
+        known = self.keys[at] == codes
+        others = np.flatnonzero(~known)
+        if len(others):
+            at[others] = np.minimum(np.searchsorted(self.keys, codes[others]), len(self.keys) - 1)
+            known[others] = self.keys[at[others]] == codes[others]
+        return at, known
+
+
 @dataclass
 class Costs:
-    """Bits by language for the bytes that followed a context of one length in some language.
+    """Bits, one row for each language, for the bytes that followed a context of one length in some language.
 
     ``escapes`` has the bits that say "none of these" for each context; a context that a language
     lacks costs it nothing there.
     """
 
-    grams: np.ndarray
+    order: int
+    grams: Index
     bits: np.ndarray
-    contexts: np.ndarray
+    contexts: Index
     escapes: np.ndarray
 
 
@@ -111,41 +135,35 @@ class LanguageModel:
         owner = np.array([number[x[0]] for x in counts], np.int64)
         gram = np.array([x[1] for x in counts], np.uint32)
         n = np.array([x[2] for x in counts], float)
-        levels: list[Costs] = []
-        for order in range(ORDER + 1):
+        model = cls(languages, [])
+        for order in range(ORDER + 1 if counts else 0):
             # Dropping the lowest bytes drops the oldest bytes of the context.
             found, at = np.unique(gram >> np.uint32(8 * (ORDER - order)), return_inverse=True)
-            seen = np.zeros((len(found), len(languages)))
-            np.add.at(seen, (at, owner), n)
+            seen = np.zeros((len(languages), len(found)))
+            np.add.at(seen, (owner, at), n)
             contexts, context = np.unique(found & np.uint32((1 << 8 * order) - 1), return_inverse=True)
-            total, kinds = np.zeros((2, len(contexts), len(languages)))
-            np.add.at(total, context, seen)
-            np.add.at(kinds, context, seen > 0)
+            total, kinds = np.zeros((2, len(languages), len(contexts)))
+            np.add.at(total.T, context, seen.T)
+            np.add.at(kinds.T, context, seen.T > 0)
             with np.errstate(divide="ignore", invalid="ignore"):
                 escapes = np.where(total > 0, np.log2((total + kinds) / kinds), 0)
-                own = np.log2((total + kinds)[context] / seen)
-            shorter = cls(languages, levels).bits(found >> np.uint32(8)) if order else np.full(own.shape, 8.0)
-            levels.insert(0, Costs(found, np.where(seen > 0, own, escapes[context] + shorter), contexts, escapes))
-        return cls(languages, levels)
-
-    def bits(self, codes: np.ndarray) -> np.ndarray:
-        """Bits of each gram's top byte after the bytes below it, one column for each language."""
-        out = np.zeros((len(codes), len(self.languages)), np.float32)
-        open_ = np.arange(len(codes))
-        for i, level in enumerate(self.levels):
-            order = len(self.levels) - 1 - i
-            at = np.minimum(np.searchsorted(level.grams, codes), len(level.grams) - 1)
-            known = level.grams[at] == codes
-            out[open_[known]] += level.bits[at[known]]
-            open_, codes = open_[~known], codes[~known]
-            if not len(codes):
-                return out
-            context = codes & np.uint32((1 << 8 * order) - 1)
-            at = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
-            known = level.contexts[at] == context
-            out[open_[known]] += level.escapes[at[known]]
-            codes = codes >> np.uint32(8)
-        out[open_] += 8
+                own = np.log2((total + kinds)[:, context] / seen)
+            bits = np.where(seen > 0, own, escapes[:, context] + model.bits(found >> np.uint32(8)))
+            model.levels.insert(0, Costs(order, Index(found), bits.astype(np.float32), Index(contexts), escapes.astype(np.float32)))
+        return model
+
+    def bits(self, codes: np.ndarray, level: int = 0) -> np.ndarray:
+        """Bits of each gram's top byte after the bytes below it, one row for each language."""
+        if level == len(self.levels):
+            return np.full((len(self.languages), len(codes)), 8, np.float32)
+        own = self.levels[level]
+        at, known = own.grams.find(codes)
+        out = np.take(own.bits, at, axis=1)
+        rest = np.flatnonzero(~known)
+        if len(rest):
+            unseen = codes[rest]
+            at, known = own.contexts.find(unseen & np.uint32((1 << 8 * own.order) - 1))
+            out[:, rest] = np.where(known, own.escapes[:, at], 0) + self.bits(unseen >> np.uint32(8), level + 1)
         return out
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +173,7 @@ class LanguageModel:
         full = np.flatnonzero(lengths)
         if len(full):
             starts = np.cumsum(lengths[full]) - lengths[full]
-            totals[full] = np.add.reduceat(self.bits(codes), starts, axis=0, dtype=np.float64)
+            totals[full] = np.add.reduceat(self.bits(codes), starts, axis=1, dtype=np.float64).T
         return totals, lengths
 
 
@@ -164,7 +182,8 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", texts_p
     known = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
     sizes = known.groupBy("language").count()
     shares = sizes.select("language", (F.lit(texts_per_language) / F.col("count")).alias("share"))
-    drawn = known.withColumn("draw", F.rand(SAMPLE_SEED)).join(shares, "language").where("draw < share")
+    # One row for each language.
+    drawn = known.withColumn("draw", F.rand(SAMPLE_SEED)).join(F.broadcast(shares), "language").where("draw < share")
     # The grams of a bounded sample, at most one for each of its bytes.
     return LanguageModel.of([tuple(r) for r in gram_counts(drawn, "text", "language").collect()])
 
