@@ -4,7 +4,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripleframe.llm import token_files
@@ -21,16 +20,20 @@ def tokenizer():
     return token_files.default_tokenizer()
 
 
-def test_word_by_word_equals_whole_texts(tokenizer):
+@pytest.mark.parametrize("kept_words", [1, 100, 1_000_000])
+def test_word_by_word_equals_whole_texts(tokenizer, monkeypatch, kept_words):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", kept_words)
     rng = random.Random(1)
     parts = ["the", "a", "Tion.", "é", " ", "\n", "\t", "'s", "--", "12", " ", "x" * 300]
     texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choice(parts) + rng.choice([" ", " ", "\n", ""]) for _ in range(30)) for _ in range(400)]
     own = token_files.WordEncoder(open(tokenizer, encoding="utf-8").read())
     plain = Tokenizer.from_file(tokenizer)
-    for _ in range(2):
-        got = own.encode(texts)
-        for text, ids in zip(texts, got, strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    expected = [[*plain.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+    for at_once in (1, 30, 500):
+        for start in range(0, len(texts), at_once):
+            ids, lengths = own.encode(texts[start : start + at_once], 7)
+            got = [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])]
+            assert got == expected[start : start + at_once]
 
 
 def test_files_hold_every_document_in_order(spark, tmp_path, tokenizer):
@@ -45,12 +48,12 @@ def test_files_hold_every_document_in_order(spark, tmp_path, tokenizer):
         expected.append((doc_id, source, at, ids))
         at += len(ids)
     assert [(r.doc_id, r.metadata.start, r.start, r.token_ids) for r in tokens.orderBy("start").collect()] == expected
-    sums = {(r.doc_id, r.start): (r.n_tokens, r.ids_crc32) for r in token_files.with_checksums(tokens).collect()}
+    sums = {(r.doc_id, r.start): (r.n_tokens, r.ids_crc32) for r in token_files.checksums(spark, f"{tmp_path}/ids").collect()}
     assert sums == {(d, a): (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for d, _, a, ids in expected}
 
 
 def test_empty_table(spark, tmp_path, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(docs, f"{tmp_path}/none", tokenizer)
-    assert token_files.with_checksums(token_files.read_tokens(spark, f"{tmp_path}/none")).where(F.lit(True)).count() == 0
+    assert token_files.checksums(spark, f"{tmp_path}/none").count() == 0
     assert os.listdir(f"{tmp_path}/none")

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,13 +31,19 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 # Words whose ids a worker keeps; rarer ones are encoded again in each batch.
 KEPT_WORDS = 1_000_000
-# Words handed to the tokenizer in one call, and texts encoded at once.
-WORDS_AT_ONCE = 2000
 TEXTS_AT_ONCE = 500
 
 # White space as the tokenizer's split pattern has it.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNEVEN = re.compile(f"^$|^[{WHITE}]|[{WHITE}]$")
+MARKS = ".,;:!?"
+
+
+def byte_characters() -> dict[int, int]:
+    """The character that byte-level vocabularies use for each byte: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
 class WordEncoder:
@@ -48,44 +55,98 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        self.characters = byte_characters()
         self.newline = self.whole("\n")
-        self.kept: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word; one call encodes many, with a new line between any two."""
-        out, line = {}, int.from_bytes(self.newline, "little")
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            part = words[i : i + WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = 4 * np.flatnonzero(ids == line)
-            if len(cuts) == len(part) - 1:
-                raw, starts, ends = ids.tobytes(), [0, *(cuts + 4).tolist()], [*cuts.tolist(), 4 * len(ids)]
-                out.update((w, raw[a:b]) for w, a, b in zip(part, starts, ends, strict=True))
+        self.marks: dict[str, list[int]] = {"": []}
+        self.places: dict[str, int] = {}
+        self.new: list[str] = []
+        self.learnt = 0
+        # The ids of the word at place i are ids[first[i]:first[i + 1]].
+        self.ids, self.first = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64)
+        self.even = np.zeros(1 << 20, bool)
+
+    def whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def letters(self, text: str) -> list[int]:
+        """The ids of letters, with the space before them if there is one, which are one unit to the tokenizer."""
+        known = self.places.get(text[1:]) if text[:1] == " " else None
+        if known is not None and known < self.learnt:
+            return self.ids[self.first[known] : self.first[known + 1]].tolist()
+        return [unit.id for unit in self.model.tokenize(text.encode().decode("latin-1").translate(self.characters))]
+
+    def piece(self, text: str) -> list[int] | None:
+        """The ids of one word, with the space before it if there is one; None if white space begins or ends it.
+
+        Letters are one unit, and so are the marks after them; the tokenizer's own pattern splits the rest.
+        """
+        bare = text[text[:1] == " " :]
+        if bare.isalpha():
+            return self.letters(text)
+        core = text.rstrip(MARKS)
+        if core[text[:1] == " " :].isalpha():
+            marks = text[len(core) :]
+            if marks not in self.marks:
+                self.marks[marks] = self.whole(marks)
+            return self.letters(core) + self.marks[marks]
+        return None if UNEVEN.search(bare) else self.whole(text)
+
+    def place(self, word: str) -> int:
+        self.new.append(word)
+        return self.places.setdefault(word, len(self.places))
+
+    def learn(self) -> None:
+        """Encode the words that got a place since the last call."""
+        start = self.learnt = len(self.places) - len(self.new)
+        found = []
+        for word in self.new:
+            if word[:1] != "\n":
+                found.append(self.piece(" " + word))
+            elif word[1:2] == " " or (ids := self.piece(word[1:])) is None:
+                found.append(None)
             else:
-                out.update((w, self.whole(w)) for w in part)
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        firsts = {words[0]: words[0] for words in split}
-        later = {w: w[1:] if w[:1] == "\n" else " " + w for w in {w for words in split for w in words[1:]}}
-        new = {k for k in (*firsts.values(), *later.values()) if k not in self.kept}
-        fresh = self.words([k for k in new if not UNEVEN.search(k[k[:1] == " " :])])
-        if len(self.kept) + len(fresh) <= KEPT_WORDS:
-            self.kept.update(fresh)
-        known = {k: ids for k in (*firsts.values(), *later.values()) if (ids := self.kept.get(k) or fresh.get(k))}
-        after = {w: self.newline + known[k] if w[:1] == "\n" else known[k] for w, k in later.items() if k in known}
-        out = []
-        for text, words in zip(texts, split, strict=True):
-            try:
-                out.append(known[words[0]] + b"".join([after[w] for w in words[1:]]))
-            except KeyError:
-                out.append(self.whole(text))
-        return out
+                found.append(self.newline + ids)
+        sizes = np.array([len(x or ()) for x in found], np.int64)
+        while len(self.places) >= len(self.first):
+            self.first, self.even = (np.concatenate([x, np.zeros_like(x)]) for x in (self.first, self.even))
+        begin = self.first[start]
+        self.first[start + 1 : len(self.places) + 1] = begin + np.cumsum(sizes)
+        self.even[start : len(self.places)] = [x is not None for x in found]
+        end = int(self.first[len(self.places)])
+        while end > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[begin:end] = np.fromiter(chain.from_iterable(x or () for x in found), np.uint32, end - begin)
+
+    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, the end id after each, and the number of ids of each."""
+        split = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
+        counts = np.array([len(words) for words in split])
+        known, place = self.places.get, self.place
+        kept = len(self.places)
+        at = np.array([place(w) if (i := known(w)) is None else i for words in split for w in words], np.int64)
+        if self.new:
+            self.learn()
+        firsts = np.cumsum(counts) - counts
+        even = np.logical_and.reduceat(self.even[at], firsts)
+        begin, sizes = self.first[at], self.first[at + 1] - self.first[at]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(begin - ends + sizes, sizes) + np.arange(ends[-1])]
+        lengths = np.add.reduceat(sizes, firsts)
+        if len(self.places) > KEPT_WORDS:
+            for word in self.new:
+                del self.places[word]
+            assert len(self.places) == kept
+        self.new = []
+        if even.all():
+            # Each text was read with a new line before it; that id's place serves the end id of the text before.
+            ids = np.append(ids, np.uint32(end_id))
+            ids[np.cumsum(lengths)] = end_id
+            return ids[1:], lengths
+        ends = np.cumsum(lengths)
+        parts = [ids[e - n + 1 : e] if fine else self.whole(t) for t, fine, e, n in zip(texts, even, ends, lengths, strict=True)]
+        parts = [np.append(np.array(x, np.uint32), np.uint32(end_id)) for x in parts]
+        return np.concatenate(parts), np.array([len(x) for x in parts])
 
 
 @cache
@@ -104,23 +165,41 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     others = docs.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end, total = encoder(rules.value), end_id.to_bytes(4, "little"), 0
+        own, total = encoder(rules.value), 0
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                lists = [ids + end for ids in own.encode([t or "" for t in part.column(len(others)).to_pylist()])]
-                offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in lists])])
-                values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(lists))])
-                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-                places = [pa.array(total + offsets[:-1], pa.int64()), pa.array(np.diff(offsets), pa.int64())]
+                ids, lengths = own.encode([t or "" for t in part.column(len(others)).to_pylist()], end_id)
+                offsets = np.concatenate([[0], np.cumsum(lengths)])
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
+                places = [pa.array(total + offsets[:-1], pa.int64()), pa.array(lengths, pa.int64())]
                 total += int(offsets[-1])
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(others)], *places, ids], [*others, "ids_before", "n_ids", "token_ids"])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(others)], *places, lists], [*others, "ids_before", "n_ids", "token_ids"])
 
     count = F.lit(0).cast("long")
     schema = docs.select(*others, count.alias("ids_before"), count.alias("n_ids"), F.array(F.lit(0)).alias("token_ids")).schema
     return docs.mapInArrow(run, schema)
 
 
+def encoded_bytes(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The ids of each text of ``docs``, its only column, as little-endian two-byte numbers: (ids).
+
+    For vocabularies of up to 65,536 entries. No end id is added.
+    """
+    rules = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(rules.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, lengths = own.encode([t or "" for t in batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist()], 0)
+                raw, ends = ids.astype("<u2").tobytes(), (2 * np.cumsum(lengths)).tolist()
+                texts = [raw[e - 2 * n : e - 2] for e, n in zip(ends, lengths.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["ids"])
+
+    return docs.mapInArrow(run, "ids binary")
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID) -> None:
     """Write the documents' token ids to the new folder ``path`` in ascending order of ``doc_id``, nulls first.
 
@@ -137,39 +216,45 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_
         .write.option("parquet.block.size", ROW_GROUP_BYTES)
         .option("parquet.page.size", PAGE_BYTES)
         .option("parquet.writer.version", "v2")
-        .option("compression", "zstd")
+        .option("compression", "snappy")
         .parquet(path)
     )
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The written documents with ``start``, the number of ids of all documents before each.
+def part_starts(tokens: DataFrame) -> DataFrame:
+    """The number of ids in all files before each: (part, part_start), one row for each file.
 
-    The starts come from the small columns alone; the ids are only read if they are used.
+    Only the small columns of the files are read for it.
     """
-    tokens = spark.read.parquet(path)
     totals = tokens.groupBy("part").agg(F.sum("n_ids").alias("ids"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("part_start"))
-    # One row for each file.
-    placed = tokens.join(F.broadcast(offsets), "part")
-    return placed.select("doc_id", "metadata", (F.col("part_start") + F.col("ids_before")).alias("start"), "token_ids")
+    return totals.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("part_start"))
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """The written documents: (doc_id, metadata, start, token_ids)."""
+    tokens = spark.read.parquet(path)
+    start = (F.col("part_start") + F.col("ids_before")).alias("start")
+    return tokens.join(F.broadcast(part_starts(tokens)), "part").select("doc_id", "metadata", start, "token_ids")
 
 
-def with_checksums(tokens: DataFrame) -> DataFrame:
-    """Rows (doc_id, start) of ``read_tokens`` with the number of their ids and the CRC-32 of their bytes."""
+def checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Of every written document (doc_id, start, n_tokens, ids_crc32), the CRC-32 over its ids' bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(2)
-            offsets, ids = lists.offsets.to_numpy(), memoryview(lists.values.to_numpy().astype("<u4")).cast("B")
+            lists = batch.column(3)
+            offsets, ids = lists.offsets.to_numpy(), memoryview(lists.values.to_numpy().astype("<u4", copy=False)).cast("B")
             sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
             counts = pa.array(np.diff(offsets), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], counts, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], counts, pa.array(sums, pa.int64())], ["doc_id", "part", "ids_before", "n_tokens", "ids_crc32"])
 
-    count = F.lit(0).cast("long")
-    schema = tokens.select("doc_id", "start", count.alias("n_tokens"), count.alias("ids_crc32")).schema
-    return tokens.select("doc_id", "start", "token_ids").mapInArrow(run, schema)
+    tokens = spark.read.parquet(path)
+    summed = tokens.select("doc_id", "part", "ids_before", "token_ids").mapInArrow(
+        run, f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, part int, ids_before long, n_tokens long, ids_crc32 long"
+    )
+    placed = summed.join(F.broadcast(part_starts(tokens)), "part")
+    return placed.select("doc_id", (F.col("part_start") + F.col("ids_before")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def written_documents(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
@@ -180,7 +265,7 @@ def written_documents(spark: SparkSession, tables: str, tokenizer: str | None =
     path = work_dir(spark, "tokens")
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     write_tokens(docs, path, tokenizer or default_tokenizer())
-    return with_checksums(read_tokens(spark, path))
+    return checksums(spark, path)
 
 
 def default_tokenizer() -> str:
