@@ -89,9 +89,11 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when((one == "") | (other == ""), (one == other).cast("double")).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), corrected)))
 
 
-def with_next(docs: DataFrame, doc_id: str, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, doc_id: str, columns: list[str], derived: dict[str, Column] | None = None) -> DataFrame:
     """``docs`` with ``next``, a struct of ``columns`` of the row that follows by descending ``doc_id``.
 
+    ``derived`` adds costly columns, which may be among ``columns``, once for each row.
+
     The first row follows the last; rows without an id come last. Ids are cut into ranges of about equal
     numbers of rows, and the first row of each range is also put at the end of the range before it.
     """
@@ -107,7 +109,7 @@ def with_next(docs: DataFrame, doc_id: str, columns: list[str]) -> DataFrame:
     order = Window.orderBy(F.desc("next_range"))
     before = F.coalesce(F.lag("next_range").over(order), F.min("next_range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     guests = dealt.drop("next_range").join(F.broadcast(heads.select("next_key", before.alias("next_range"))), "next_key")
-    both = dealt.withColumn("next_guest", F.lit(0)).unionByName(guests.withColumn("next_guest", F.lit(1)))
+    both = dealt.withColumn("next_guest", F.lit(0)).unionByName(guests.withColumn("next_guest", F.lit(1))).withColumns(derived or {})
     within = Window.partitionBy("next_range").orderBy("next_guest", F.desc("next_key"), F.xxhash64(*columns))
     found = both.withColumn("next", F.lead(F.struct(*columns)).over(within)).where("next_guest = 0")
     return found.drop("next_key", "next_range", "next_guest")
@@ -120,7 +122,7 @@ def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     by descending id, as a test of how fingerprints follow a change of known size.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = with_next(docs.withColumn("fingerprint", fingerprint(F.col("text"))), "doc_id", ["text", "fingerprint"])
+    prints = with_next(docs, "doc_id", ["text", "fingerprint"], {"fingerprint": fingerprint(F.col("text"))})
     n_chars = F.length("text").cast("long")
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring("next.text", F.lit(1), third))
