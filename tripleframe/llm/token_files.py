@@ -30,7 +30,7 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 # Words whose ids a worker keeps; rarer ones are encoded again in each batch.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 TEXTS_AT_ONCE = 500
 
 # White space as the tokenizer's split pattern has it.
@@ -59,7 +59,9 @@ class WordEncoder:
         self.characters = byte_characters()
         self.newline = self.whole("\n")
         self.marks: dict[str, list[int]] = {"": []}
+        # Places of the words kept for good, and of others in the batch at hand.
         self.places: dict[str, int] = {}
+        self.passing: dict[str, int] = {}
         self.new: list[str] = []
         self.learnt = 0
         # The ids of the word at place i are ids[first[i]:first[i + 1]].
@@ -93,12 +95,17 @@ class WordEncoder:
         return None if UNEVEN.search(bare) else self.whole(text)
 
     def place(self, word: str) -> int:
-        self.new.append(word)
-        return self.places.setdefault(word, len(self.places))
+        """The place of a word that isn't kept yet."""
+        at = self.passing.get(word)
+        if at is None:
+            at = self.passing[word] = len(self.places) + len(self.new)
+            self.new.append(word)
+        return at
 
     def learn(self) -> None:
-        """Encode the words that got a place since the last call."""
-        start = self.learnt = len(self.places) - len(self.new)
+        """Encode the words that are new in this batch."""
+        start, end_place = len(self.places), len(self.places) + len(self.new)
+        self.learnt = start
         found = []
         for word in self.new:
             if word[:1] != "\n":
@@ -108,12 +115,12 @@ class WordEncoder:
             else:
                 found.append(self.newline + ids)
         sizes = np.array([len(x or ()) for x in found], np.int64)
-        while len(self.places) >= len(self.first):
+        while end_place >= len(self.first):
             self.first, self.even = (np.concatenate([x, np.zeros_like(x)]) for x in (self.first, self.even))
         begin = self.first[start]
-        self.first[start + 1 : len(self.places) + 1] = begin + np.cumsum(sizes)
-        self.even[start : len(self.places)] = [x is not None for x in found]
-        end = int(self.first[len(self.places)])
+        self.first[start + 1 : end_place + 1] = begin + np.cumsum(sizes)
+        self.even[start:end_place] = [x is not None for x in found]
+        end = int(self.first[end_place])
         while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[begin:end] = np.fromiter(chain.from_iterable(x or () for x in found), np.uint32, end - begin)
@@ -123,7 +130,6 @@ class WordEncoder:
         split = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
         counts = np.array([len(words) for words in split])
         known, place = self.places.get, self.place
-        kept = len(self.places)
         at = np.array([place(w) if (i := known(w)) is None else i for words in split for w in words], np.int64)
         if self.new:
             self.learn()
@@ -133,11 +139,9 @@ class WordEncoder:
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(begin - ends + sizes, sizes) + np.arange(ends[-1])]
         lengths = np.add.reduceat(sizes, firsts)
-        if len(self.places) > KEPT_WORDS:
-            for word in self.new:
-                del self.places[word]
-            assert len(self.places) == kept
-        self.new = []
+        if len(self.places) + len(self.new) <= KEPT_WORDS:
+            self.places.update(self.passing)
+        self.passing, self.new = {}, []
         if even.all():
             # Each text was read with a new line before it; that id's place serves the end id of the text before.
             ids = np.append(ids, np.uint32(end_id))
