@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import chain
 from pathlib import Path
@@ -65,8 +66,8 @@ class WordEncoder:
         self.new: list[str] = []
         self.learnt = 0
         # The ids of the word at place i are ids[first[i]:first[i + 1]].
-        self.ids, self.first = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64)
-        self.even = np.zeros(1 << 20, bool)
+        self.ids, self.first = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
+        self.even = np.zeros(1 << 16, bool)
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -204,6 +205,18 @@ def encoded_bytes(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.mapInArrow(run, "ids binary")
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While it lasts, rows go to Python workers in batches of ``rows``, as whole texts take much memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID) -> None:
     """Write the documents' token ids to the new folder ``path`` in ascending order of ``doc_id``, nulls first.
 
@@ -214,15 +227,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), metadata.alias("metadata"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    (
-        encoded(ordered, tokenizer, end_id)
-        .withColumn("part", F.spark_partition_id())
-        .write.option("parquet.block.size", ROW_GROUP_BYTES)
-        .option("parquet.page.size", PAGE_BYTES)
-        .option("parquet.writer.version", "v2")
-        .option("compression", "snappy")
-        .parquet(path)
-    )
+    placed = encoded(ordered, tokenizer, end_id).withColumn("part", F.spark_partition_id())
+    with batches_of(docs.sparkSession, TEXTS_AT_ONCE):
+        (
+            placed.write.option("parquet.block.size", ROW_GROUP_BYTES)
+            .option("parquet.page.size", PAGE_BYTES)
+            .option("parquet.writer.version", "v2")
+            .option("compression", "snappy")
+            .parquet(path)
+        )
 
 
 def part_starts(tokens: DataFrame) -> DataFrame:
