@@ -211,3 +211,33 @@ def test_store_catalog_replaces_base_copies(spark, tmp_path):
     store.save("old", rows, "overwrite")
     store.save("new", rows, "errorifexists")
     assert {(r.graph, r.n_edges) for r in store.catalog().collect()} == {("old", 3), ("kept", 1), ("new", 3)}
+
+
+STORED = "graph string, subject string, predicate string, object string"
+
+
+@pytest.mark.parametrize("mode,status,n", [("errorifexists", "failed", 3), ("ignore", "skipped", 3), ("append", "done", 4), ("overwrite", "done", 1)])
+def test_reopened_store_keeps_its_graphs(spark, tmp_path, mode, status, n):
+    root = str(tmp_path / "store")
+    three = spark.createDataFrame([("<x>", "<p>", f"<{i}>") for i in range(3)], "subject string, predicate string, object string")
+    GraphStore(spark, root).save("g h/1", three)
+    again = GraphStore(spark, root)
+    assert again.exists("g h/1") and not again.exists("other")
+    assert {(r.graph, r.n_edges) for r in again.catalog().collect()} == {("g h/1", 3)}
+    assert again.save("g h/1", three.limit(1), mode).status == status
+    assert again.graph("g h/1").count() == GraphStore(spark, root).graph("g h/1").count() == n
+
+
+def test_append_keeps_rows_with_null_terms(spark, tmp_path):
+    base = spark.createDataFrame([("old", "<a>", "<p>", None), ("old", None, None, None), ("old", "<a>", "<p>", "<b>")], STORED)
+    store = GraphStore(spark, str(tmp_path / "store"), base=base)
+    rows = spark.createDataFrame([("<x>", "<p>", "<y>")], "subject string, predicate string, object string")
+    assert store.save("old", rows, "append").status == "done"
+    assert store.graph("old").count() == 4
+    assert {(r.subject, r.nr) for r in store.ranking().collect()} == {("<a>", 1), ("<x>", 1)}
+
+
+def test_comments_may_hold_line_separators(spark):
+    values = ["<a:s> <a:p> <a:o> . # one\rtwo", "<a:s> <a:p> <a:o> . # one\u2028two", "# one\u2028two", "<a:s> <a:p> <a:o> .\u2028"]
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "path string, line_no long, value string")
+    assert [r.status for r in ntriples.classify_lines(lines).orderBy("line_no").collect()] == ["valid", "valid", "skipped", "bad"]
