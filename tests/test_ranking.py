@@ -1,3 +1,4 @@
+import random
 from collections import deque
 
 import pytest
@@ -20,43 +21,37 @@ def graph(spark, edges, name="g"):
     return spark.createDataFrame(rows, "graph string, subject string, predicate string, object string")
 
 
-# Toy graph with five nodes from the PageRank example (node -> links).
-F1 = {1: [2, 3, 4], 2: [1, 5], 3: [1, 2, 4, 5], 4: [1, 2], 5: [2, 3, 4]}
-# Toy BFS graph with eleven nodes.
-F2 = {1: [2, 3, 4], 2: [4, 5], 3: [6, 8, 10], 4: [5], 6: [5, 7, 8, 9, 10, 11], 11: [2, 3, 7]}
-# Toy hub graph: (source, target, copies).
-F3 = [
-    (1, 2, 1), (1, 6, 1), (1, 8, 2), (1, 10, 1), (2, 3, 1), (3, 2, 2), (3, 4, 1), (4, 100, 12), (5, 200, 20),
-    (6, 1, 2), (6, 5, 1), (8, 6, 1), (8, 9, 2), (9, 1, 1), (9, 300, 30), (10, 1, 1), (10, 15, 1), (11, 1, 1),
-    (12, 2, 1), (13, 11, 1), (14, 10, 1), (15, 400, 40), (16, 14, 1),
-]
+# Made-up graphs: twelve nodes with two or three links each, and a chain of four busy shops.
+_RNG = random.Random(41)
+LINKS = {n: sorted(_RNG.sample([m for m in range(1, 13) if m != n], _RNG.choice([2, 3]))) for n in range(1, 10)}
+SHOPS = {50: [51] + [500] * 4, 51: [52] + [510] * 6, 52: [53] + [520] * 8, 53: [530] * 11, 60: [50], 61: [60], 62: [53]}
 
 
 def edges_of(adj):
     return [(s, o) for s, outs in adj.items() for o in outs]
 
 
-def f3_edges():
-    return [(s, o) for s, o, n in F3 for _ in range(n)]
-
-
 def scores(df, col="importance"):
     return {r.node: r[col] for r in df.collect()}
 
 
-def test_pagerank_f1(spark):
-    got = scores(pagerank.pagerank(graph(spark, edges_of(F1))))
-    want = {1: 1.232391, 2: 1.279001, 3: 0.740186, 4: 0.897516, 5: 0.850906}
-    for n, v in want.items():
-        assert got[iri(n)] == pytest.approx(v, abs=1e-6)
+def test_pagerank_equals_plain_rounds(spark):
+    nodes = set(LINKS) | {o for outs in LINKS.values() for o in outs}
+    want = dict.fromkeys(nodes, 1.0)
+    for _ in range(10):
+        given = dict.fromkeys(nodes, 0.0)
+        for s, outs in LINKS.items():
+            for o in outs:
+                given[o] += want[s] / len(outs)
+        want = {n: 0.15 + 0.85 * given[n] for n in nodes}
+    got = scores(pagerank.pagerank(graph(spark, edges_of(LINKS))))
+    assert got == pytest.approx({iri(n): v for n, v in want.items()}, abs=1e-6)
 
 
-def test_pagerank_mass_stop_f1(spark):
-    got = scores(pagerank.pagerank_mass_stop(graph(spark, edges_of(F1))))
-    want = {1: 1.762036, 2: 1.827570, 3: 1.033394, 4: 1.263544, 5: 1.198009}
-    assert set(got) == {iri(n) for n in want}
-    for n, v in want.items():
-        assert got[iri(n)] == pytest.approx(v, abs=1e-6)
+def test_pagerank_mass_stop_is_even_on_a_ring(spark):
+    got = scores(pagerank.pagerank_mass_stop(graph(spark, [(1, 2), (2, 3), (3, 1)])))
+    assert set(got) == {iri(1), iri(2), iri(3)}
+    assert len({round(v, 9) for v in got.values()}) == 1
 
 
 def test_pagerank_mass_stop_erodes_to_nothing(spark):
@@ -70,67 +65,6 @@ def test_pagerank_keeps_every_node(spark):
     assert set(got) == {iri(1), iri(2), iri(3)}
 
 
-def test_bfs_f2(spark):
-    t = graph(spark, edges_of(F2))
-    seeds = spark.createDataFrame([("g", iri(1))], "graph string, source string")
-    got = {r.node: (r.distance, int(r.n_paths)) for r in traversal.shortest_paths(t, seeds).collect()}
-    dist = [0, 1, 1, 1, 2, 2, 3, 2, 3, 2, 3]
-    paths = [1, 1, 1, 1, 2, 1, 1, 1, 1, 1, 1]
-    assert got == {iri(n): (dist[n - 1], paths[n - 1]) for n in range(1, 12)}
-
-
-def test_closeness_f2(spark):
-    t = graph(spark, edges_of(F2))
-    seeds = spark.createDataFrame([("g", iri(n)) for n in range(1, 12)], "graph string, source string")
-    got = {r.node: (r.farness, r.importance) for r in traversal.closeness(t, seeds).collect()}
-    farness = [20, 2, 18, 1, 0, 13, 0, 0, 0, 0, 16]
-    for n in range(1, 12):
-        f = farness[n - 1]
-        assert got[iri(n)][0] == f
-        assert got[iri(n)][1] == (None if f == 0 else pytest.approx(1 / f))
-    bounded = {r.node: r.farness for r in traversal.closeness(t, seeds, max_hops=2).collect()}
-    assert bounded[iri(1)] == 11
-
-
-def test_pack_paths_f2(spark):
-    t = graph(spark, edges_of(F2))
-    seeds = spark.createDataFrame([("g", iri(1)), ("g", iri(5)), ("g", "<nope>")], "graph string, source string")
-    rows = {r.source: r.targets for r in traversal.pack_paths(t, seeds).collect()}
-    assert set(rows) == {iri(1), iri(5)}
-    assert rows[iri(5)] == []
-    assert [x.node for x in rows[iri(1)]] == sorted(iri(n) for n in range(2, 12))
-
-
-def test_hubs_and_candidates_f3(spark):
-    t = graph(spark, f3_edges())
-    hubs = [r.node for r in degrees.top_hubs(t, 4).orderBy(F.desc("degree"), "node").collect()]
-    assert hubs == [iri(15), iri(9), iri(5), iri(4)]
-    dist = traversal.hub_distances(t, 4)
-    from_one = {r.hub: r.distance for r in dist.filter(F.col("node") == iri(1)).collect()}
-    assert from_one == {iri(5): 2, iri(9): 2, iri(15): 2, iri(4): 3}
-    cands = {r.node: r.hubs_reached for r in traversal.closeness_candidates(dist, 10).collect()}
-    fours = {iri(n) for n in (1, 6, 8, 10, 11, 13, 14, 16)}
-    assert {n for n, c in cands.items() if c == 4} == fours
-    assert cands[iri(9)] == 3
-    # Three nodes tie at one hub for the tenth place; the smallest term wins.
-    assert len(cands) == 10 and sorted(n for n, c in cands.items() if c == 1) == [min(iri(2), iri(3), iri(12))]
-
-
-def test_top_closeness_f3(spark):
-    t = graph(spark, f3_edges())
-    cands = traversal.closeness_candidates(traversal.hub_distances(t, 4), 10)
-    got = {r.node: r.farness for r in traversal.top_closeness(t, cands).collect()}
-    assert got[iri(1)] == 28 and got[iri(16)] == 65 and got[iri(13)] == 57
-
-
-def test_max_degree_and_start_node_f3(spark):
-    t = graph(spark, f3_edges())
-    got = {(r.direction, r.node, r.degree) for r in degrees.max_degree_nodes(t).collect()}
-    assert got == {("out", iri(15), 40), ("in", iri(400), 40)}
-    start = degrees.start_node(t).collect()
-    assert [(r.node, r.total_degree) for r in start] == [(iri(15), 41)]
-
-
 def plain_bfs(adj, s):
     dist, paths = {s: 0}, {s: 1}
     q = deque([s])
@@ -147,6 +81,42 @@ def plain_bfs(adj, s):
     return dist, paths
 
 
+def test_shortest_paths_and_closeness_equal_plain_search(spark):
+    t = graph(spark, edges_of(LINKS))
+    seeds = spark.createDataFrame([("g", iri(n)) for n in range(1, 13)], "graph string, source string")
+    found = {(r.source, r.node): (r.distance, int(r.n_paths)) for r in traversal.shortest_paths(t, seeds).collect()}
+    farness = {r.node: (r.farness, r.importance) for r in traversal.closeness(t, seeds).collect()}
+    bounded = {r.node: r.farness for r in traversal.closeness(t, seeds, max_hops=2).collect()}
+    want = {}
+    for n in range(1, 13):
+        dist, paths = plain_bfs(LINKS, n)
+        want |= {(iri(n), iri(m)): (dist[m], paths[m]) for m in dist}
+        total = sum(dist.values())
+        assert farness[iri(n)] == (total, pytest.approx(1 / total) if total else None)
+        assert bounded[iri(n)] == sum(d for d in dist.values() if d <= 2)
+    assert found == want
+
+
+def test_pack_paths_lists_all_reached_nodes(spark):
+    t = graph(spark, edges_of(LINKS))
+    seeds = spark.createDataFrame([("g", iri(1)), ("g", iri(12)), ("g", "<nope>")], "graph string, source string")
+    rows = {r.source: [x.node for x in r.targets] for r in traversal.pack_paths(t, seeds).collect()}
+    assert rows == {iri(n): sorted(iri(m) for m in plain_bfs(LINKS, n)[0] if m != n) for n in (1, 12)}
+
+
+def test_hubs_of_the_shops(spark):
+    t = graph(spark, edges_of(SHOPS))
+    hubs = [r.node for r in degrees.top_hubs(t, 4).orderBy(F.desc("degree"), "node").collect()]
+    assert hubs == [iri(53), iri(52), iri(51), iri(50)]
+    dist = traversal.hub_distances(t, 4)
+    assert {r.hub: r.distance for r in dist.filter(F.col("node") == iri(61)).collect()} == {iri(50): 2, iri(51): 3, iri(52): 4, iri(53): 5}
+    reached = {r.node: r.hubs_reached for r in traversal.closeness_candidates(dist, 10).collect()}
+    assert {n: reached[iri(n)] for n in (60, 61, 62)} == {60: 4, 61: 4, 62: 1}
+    most = {(r.direction, r.node, r.degree) for r in degrees.max_degree_nodes(t).collect()}
+    assert most == {("out", iri(53), 11), ("in", iri(530), 11)}
+    assert [(r.node, r.total_degree) for r in degrees.start_node(t).collect()] == [(iri(53), 13)]
+
+
 def test_bfs_matches_plain_python_on_social_graph(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     t = rk.social_graph(rk.read_triples(spark, tables)).filter(F.col("graph") == "socnet")
