@@ -11,6 +11,7 @@ CASES = [
     (sc.class_shares, sc.CLASS_WEIGHT_SHARES_SQL),
     (sc.collapsed_schema, sc.COLLAPSED_SCHEMA_SQL),
     (sc.collapsed_matrix, sc.COLLAPSED_WEIGHTS_SQL),
+    (sc.untyped_nodes, sc.UNTYPED_NODES_SQL),
 ]
 
 

@@ -105,3 +105,23 @@ SELECT graph, {set_name_sql('subject_classes')} AS source, {set_name_sql('object
        sum(nr) AS weight
 FROM ({COLLAPSED_SCHEMA_SQL}) GROUP BY 1, 2, 3
 """
+
+
+def untyped_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """How many triples of each predicate the class-level summaries leave out, and why."""
+    return schema.untyped_nodes(read_triples(spark, tables))
+
+
+UNTYPED_NODES_SQL = """
+WITH t AS (SELECT * FROM triples WHERE subject IS NOT NULL AND predicate IS NOT NULL AND object IS NOT NULL),
+typed AS (SELECT DISTINCT graph, subject AS node FROM t
+          WHERE predicate = '<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>')
+SELECT t.graph, t.predicate, count(*) AS n_triples,
+       count(*) FILTER (s.node IS NULL OR o.node IS NULL) AS n_dropped,
+       count(*) FILTER (s.node IS NULL) AS untyped_subject,
+       count(*) FILTER (o.node IS NULL AND NOT starts_with(t.object, '"')) AS untyped_object,
+       count(*) FILTER (o.node IS NULL AND starts_with(t.object, '"')) AS literal_object
+FROM t LEFT JOIN typed s ON s.graph = t.graph AND s.node = t.subject
+       LEFT JOIN typed o ON o.graph = t.graph AND o.node = t.object
+GROUP BY ALL
+"""
