@@ -1,7 +1,10 @@
 import pytest
 
 from tests.compare import assert_same, duck
+from tripleframe.operators.components import connected_components
 from tripleframe.plans import schema as sc
+from tripleframe.sources.triples import read_triples
+from tripleframe.vocab import RDF_TYPE
 
 CASES = [
     (sc.class_edges, sc.CLASS_EDGE_COUNTS_SQL),
@@ -12,6 +15,8 @@ CASES = [
     (sc.collapsed_schema, sc.COLLAPSED_SCHEMA_SQL),
     (sc.collapsed_matrix, sc.COLLAPSED_WEIGHTS_SQL),
     (sc.untyped_nodes, sc.UNTYPED_NODES_SQL),
+    (sc.class_properties, sc.CLASS_PROPERTIES_SQL),
+    (sc.suggest_classes, sc.SUGGESTED_CLASSES_SQL),
 ]
 
 
@@ -34,3 +39,38 @@ def test_totals_agree(spark, data_dir):
     shares = sc.class_shares(spark, tables).groupBy("graph").agg({"share": "sum"}).collect()
     for r in shares:
         assert r["sum(share)"] == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_components_match_a_plain_search(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    links, nodes = {}, set()
+    for r in read_triples(spark, tables).collect():
+        ends = [x for x in (r.subject, r.object) if x.startswith(("<", "_:"))]
+        nodes.update((r.graph, x) for x in ends)
+        if len(ends) == 2 and r.predicate != RDF_TYPE:
+            links.setdefault((r.graph, ends[0]), set()).add((r.graph, ends[1]))
+            links.setdefault((r.graph, ends[1]), set()).add((r.graph, ends[0]))
+    want = {}
+    for start in sorted(nodes, key=lambda x: (x[0], x[1].encode())):
+        if start in want:
+            continue
+        island, waiting = {start}, [start]
+        while waiting:
+            fresh = links.get(waiting.pop(), set()) - island
+            island |= fresh
+            waiting.extend(fresh)
+        want.update({node: (start[1], len(island)) for node in island})
+    rows = sc.connected_components(spark, tables).collect()
+    assert len(rows) == len(want)
+    assert {(r.graph, r.node): (r.component, r.n_nodes) for r in rows} == want
+
+
+def test_components_of_a_chain_and_a_loop(spark):
+    chain = [("g", f"<n{i * 37 % 101:03}>", "<next>", f"<n{(i + 1) * 37 % 101:03}>") for i in range(100)]
+    other = [("h", "<n000>", "<next>", "<n000>"), ("h", "<n001>", RDF_TYPE, "<C>"), ("h", "<n001>", "<name>", '"n"')]
+    t = spark.createDataFrame(chain + other, "graph string, subject string, predicate string, object string")
+    rows = connected_components(t).collect()
+    assert {(r.component, r.n_nodes) for r in rows if r.graph == "g"} == {("<n000>", 101)}
+    assert sorted((r.node, r.component, r.n_nodes) for r in rows if r.graph == "h") == [(x, x, 1) for x in ("<C>", "<n000>", "<n001>")]
+    assert connected_components(t.limit(0)).collect() == []

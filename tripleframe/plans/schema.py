@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleframe.operators import schema
+from tripleframe.operators import components, schema
 from tripleframe.plans.sql import RDF_TYPE_SQL, VALID_TRIPLES_SQL, label_sql
 from tripleframe.sources.triples import read_triples
 
@@ -125,3 +125,45 @@ FROM t LEFT JOIN typed s ON s.graph = t.graph AND s.node = t.subject
        LEFT JOIN typed o ON o.graph = t.graph AND o.node = t.object
 GROUP BY ALL
 """
+
+
+def class_properties(spark: SparkSession, tables: str) -> DataFrame:
+    """How many instances of each class carry each predicate, and with how many values."""
+    return schema.class_properties(read_triples(spark, tables))
+
+
+CLASS_PROPERTIES_SQL = f"""
+WITH used AS (SELECT c.cls, t.graph, t.subject, t.predicate, count(*) AS n, count(DISTINCT t.object) AS n_values,
+                     count(*) FILTER (starts_with(t.object, '"')) AS literals
+              FROM {VALID_TRIPLES_SQL} t JOIN {_TYPED} c ON c.graph = t.graph AND c.node = t.subject GROUP BY ALL),
+sizes AS (SELECT graph, cls, count(*) AS n_instances FROM {_TYPED} GROUP BY ALL)
+SELECT u.graph, u.cls AS class, u.predicate, s.n_instances, count(*) AS n_with, count(*) / s.n_instances AS coverage,
+       sum(u.n) AS n_triples, sum(u.literals) AS n_literals, max(u.n_values) AS max_values
+FROM used u JOIN sizes s ON s.graph = u.graph AND s.cls = u.cls GROUP BY u.graph, u.cls, u.predicate, s.n_instances
+"""
+
+
+def suggest_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Likely classes of resources that have none, by the predicates they use."""
+    return schema.suggest_classes(read_triples(spark, tables))
+
+
+SUGGESTED_CLASSES_SQL = f"""
+WITH uses AS (SELECT DISTINCT graph, node, predicate, role FROM (
+    SELECT graph, subject AS node, predicate, 's' AS role FROM {VALID_TRIPLES_SQL} UNION ALL
+    SELECT graph, object, predicate, 'o' FROM {VALID_TRIPLES_SQL})
+  WHERE predicate <> {RDF_TYPE_SQL} AND (starts_with(node, '<') OR starts_with(node, '_:'))),
+typed AS (SELECT DISTINCT graph, node FROM {_TYPED}),
+users AS (SELECT graph, predicate, role, count(*) AS n FROM uses SEMI JOIN typed USING (graph, node) GROUP BY ALL),
+shares AS (SELECT u.graph, u.predicate, u.role, c.cls, count(*) / any_value(k.n) AS share
+           FROM uses u JOIN {_TYPED} c USING (graph, node) JOIN users k USING (graph, predicate, role) GROUP BY ALL),
+kept AS (SELECT u.* FROM uses u SEMI JOIN users USING (graph, predicate, role) ANTI JOIN typed USING (graph, node)),
+n_uses AS (SELECT graph, node, count(*) AS n FROM kept GROUP BY ALL)
+SELECT k.graph, k.node, s.cls AS class, sum(s.share) / any_value(n.n) AS score
+FROM kept k JOIN shares s USING (graph, predicate, role) JOIN n_uses n USING (graph, node) GROUP BY ALL
+"""
+
+
+def connected_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The island of linked resources that each resource belongs to, and its size."""
+    return components.connected_components(read_triples(spark, tables))
