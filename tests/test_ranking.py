@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck, rows_of_spark
 from tripleframe.operators import degrees, pagerank, traversal
 from tripleframe.plans import ranking as rk
-from tripleframe.sources.triples import graph_nodes
+from tripleframe.sources.triples import graph_nodes, read_triples
 
 P = "<http://example.org/p>"
 
@@ -204,3 +204,21 @@ def test_two_pass_path_counts_match_per_source_bfs(spark, data_dir):
     want = rows_of_spark(traversal.bfs(edges, seeds))
     got = rows_of_spark(traversal.counted_paths(edges, seeds))
     assert got == want and sum(want.values()) > 80
+
+
+def test_betweenness_of_a_small_graph(spark):
+    # From a: two shortest paths to d, by b and by c, and on to e; f is reached by b alone.
+    links = ["ab", "ac", "bd", "cd", "de", "bf", "ea", "ab"]
+    t = spark.createDataFrame([("g", f"<{x}>", "<p>", f"<{y}>") for x, y in links], "graph string, subject string, predicate string, object string")
+    sources = spark.createDataFrame([("g", "<a>"), ("g", "<b>"), ("g", "<unknown>")], "graph string, source string")
+    found = {r.node: r.betweenness for r in traversal.betweenness(t, sources).collect()}
+    # From a: b 2, c 1, d 1. From b (to d, f, e, a, c): d 3, e 2, a 1.
+    assert found == pytest.approx({"<a>": 1, "<b>": 2, "<c>": 1, "<d>": 4, "<e>": 2})
+
+
+def test_betweenness_adds_up_to_inner_steps(spark, data_dir):
+    t = read_triples(spark, f"{data_dir}/sf0.001")
+    sources = traversal.hubs(t, 3).withColumnRenamed("hub", "source")
+    steps = traversal.shortest_paths(t, sources).where("distance > 0").groupBy("graph").agg(F.sum(F.col("distance") - 1).alias("n"))
+    found = traversal.betweenness(t, sources).groupBy("graph").agg(F.sum("betweenness").alias("n"))
+    assert {r.graph: r.n for r in found.collect()} == pytest.approx({r.graph: r.n for r in steps.collect() if r.n})

@@ -115,6 +115,37 @@ def pattern_paths(edges: EndpointEdges, pattern: int) -> DataFrame:
     return rows.withColumn("pattern", F.lit(pattern)).withColumn("hops", F.lit(len(dirs)))
 
 
+def pattern_counts(edges: EndpointEdges, pattern: int) -> DataFrame:
+    """``(keys..., pattern, n_paths)``: how many paths :func:`pattern_paths` has, without listing them.
+
+    Parallel triples and shared midpoints are counted before each join, so a hot midpoint multiplies
+    numbers and not rows. Bindings without a path have no row.
+    """
+    dirs, keys, carry = PATTERNS[pattern], edges.key_cols, edges.bindings.columns
+    rows = F.count(F.lit(1))
+    first = edges.first_hop(dirs[0])
+    if len(dirs) == 1:
+        found = first.filter(F.col("a") == F.col("end")).groupBy(*keys).agg(rows.alias("n_paths"))
+        return found.withColumn("pattern", F.lit(pattern))
+    first = first.filter(_no_literal("a") & (F.col("a") != F.col("start"))).groupBy(*carry, "a").agg(rows.alias("n"))
+    if len(dirs) == 2:
+        near_end = first.filter(F.col("a") != F.col("end")).withColumnRenamed("a", "last")
+    else:
+        a_side, b_side = ("subject", "object") if dirs[1] == "F" else ("object", "subject")
+        ends = edges.last_hop(dirs[2], "b", "p3").select("graph", "b").distinct()
+        middle = edges.t.select("graph", F.col(a_side).alias("a"), "predicate", F.col(b_side).alias("b")).filter(_no_literal("b"))
+        middle = middle.join(first.select("graph", "a").distinct(), ["graph", "a"], "left_semi").join(ends, ["graph", "b"], "left_semi")
+        middle = middle.groupBy("graph", "a", "predicate", "b").agg(rows.alias("n_middle"))
+        apart = F.col("b") != F.col("start") if dirs[1] == "F" else F.col("a") != F.col("end")
+        steps = first.join(middle, ["graph", "a"]).filter((F.col("b") != F.col("end")) & apart)
+        if edges.allowed is not None:
+            steps = steps.filter(edges.allowed(F.col("predicate")))
+        near_end = steps.groupBy(*keys, F.col("b").alias("last")).agg(F.sum(F.col("n") * F.col("n_middle")).alias("n"))
+    last = edges.last_hop(dirs[-1], "last", "p").groupBy(*keys, "last").agg(rows.alias("n_last"))
+    found = near_end.join(last, [*keys, "last"]).groupBy(*keys).agg(F.sum(F.col("n") * F.col("n_last")).alias("n_paths"))
+    return found.withColumn("pattern", F.lit(pattern))
+
+
 def connection_edges(paths: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct stored triples used by the paths, per key: ``(keys..., subject, predicate, object)``."""
     directions = F.element_at(

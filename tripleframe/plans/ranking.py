@@ -170,6 +170,11 @@ def bounded_closeness(spark: SparkSession, tables: str) -> DataFrame:
     return traversal.closeness(read_triples(spark, tables), _centrality_sources(spark, tables), max_hops=6)
 
 
+def betweenness(spark: SparkSession, tables: str) -> DataFrame:
+    """The nodes through which the shortest paths from the requested centrality nodes run."""
+    return traversal.betweenness(read_triples(spark, tables), _centrality_sources(spark, tables))
+
+
 def pack_paths(spark: SparkSession, tables: str) -> DataFrame:
     """One row per requested source listing its destinations with distance and path count."""
     return traversal.pack_paths(read_triples(spark, tables), _centrality_sources(spark, tables))

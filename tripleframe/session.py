@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-# A side of a join is broadcast only after counting it; this many rows of a few strings (about
-# 200 bytes each) is close to Spark's default 10 MB broadcast budget.
-BROADCAST_MAX_ROWS = 50_000
+# A side of a join is broadcast only if its values were measured to take no more than this.
+BROADCAST_MAX_BYTES = 10 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,6 +54,28 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, int(seen.get["rows"])
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes the values of one row take, long literals included."""
+    parts = []
+    for field in df.schema:
+        kind = field.dataType
+        if isinstance(kind, StringType):
+            parts.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+        elif isinstance(kind, (ArrayType, StructType, MapType)):
+            parts.append(F.octet_length(F.to_json(F.struct(field.name))))
+        else:
+            parts.append(F.lit(16))
+    return sum(parts, F.lit(16)).cast("long")
+
+
+def checkpoint_measured(df: DataFrame) -> tuple[DataFrame, int, bool]:
+    """Like :func:`checkpoint_counted`, and also whether the rows are small enough to broadcast."""
+    seen = Observation()
+    measures = F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes")
+    stored = df.observe(seen, *measures).checkpoint(eager=True)
+    return stored, int(seen.get["rows"]), seen.get["bytes"] <= BROADCAST_MAX_BYTES
+
+
 def bucketed(df: DataFrame, keys: list[str], name: str, buckets: int | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table bucketed by ``keys`` in the shared folder and scan it back.
 
@@ -75,14 +97,14 @@ def bucketed(df: DataFrame, keys: list[str], name: str, buckets: int | None = No
     return spark.table(table)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small; otherwise leave the join to shuffle.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its measured bytes are few; otherwise leave the join to shuffle.
 
     Request-derived sides (asked nodes, connection pairs, BFS seeds) are usually tiny, but they grow
     with the request log, so their size is checked instead of assumed.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(row_bytes(df))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
