@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from tests.compare import assert_same, duck
@@ -30,6 +32,20 @@ def test_pattern_matches_sql(spark, data_dir, pattern):
     assert_same(an.pattern_for_pairs(spark, tables, pattern), duck(tables), an.PATTERN_PATHS_SQL[pattern])
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_connection_counts_match_listed_paths(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    t, log = an.read_triples(spark, tables), an.read_requests(spark, tables)
+    listed = Counter((r.request_id, r.pattern) for r in an.find_connections_of(t, log, limit=10**6).select("request_id", "pattern").collect())
+    shown = Counter((r.request_id, r.pattern) for r in an.find_connections_of(t, log).select("request_id", "pattern").collect())
+    rows = an.connection_counts(spark, tables).collect()
+    graphs = {r.graph for r in t.select("graph").distinct().collect()}
+    asked = {r.request_id: (r.graph, r.params.patterns) for r in log.filter("endpoint = 'connViewer'").collect()}
+    chosen = {(i, p) for i, (g, patterns) in asked.items() if g in graphs for p in patterns or [] if p in an.paths.PATTERNS}
+    assert len(rows) == len(chosen)
+    assert {(r.request_id, r.pattern): (r.n_paths, r.n_shown) for r in rows} == {k: (listed[k], shown[k]) for k in chosen}
+
+
 def test_patterns_on_small_file(spark):
     from pyspark.sql import functions as F
 

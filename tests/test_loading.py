@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, rows_of_spark
-from tripleframe.plans import loading
+from tripleframe.plans import answers, loading
 from tripleframe.sources import ntriples, turtle
 from tripleframe.sources.store import GraphStore
+from tripleframe.sources.triples import graph_nodes, read_triples, valid_triples
 
 TYPE = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
 
@@ -241,3 +242,36 @@ def test_comments_may_hold_line_separators(spark):
     values = ["<a:s> <a:p> <a:o> . # one\rtwo", "<a:s> <a:p> <a:o> . # one\u2028two", "# one\u2028two", "<a:s> <a:p> <a:o> .\u2028"]
     lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "path string, line_no long, value string")
     assert [r.status for r in ntriples.classify_lines(lines).orderBy("line_no").collect()] == ["valid", "valid", "skipped", "bad"]
+
+
+def test_all_requests_and_published_rankings(spark, data_dir, tmp_path):
+    tables, root = f"{data_dir}/sf0.001", str(tmp_path / "store")
+    ranked = loading.publish_rankings(spark, tables, root)
+    reports = spark.read.parquet(f"{root}/reports").collect()
+    assert len(reports) == spark.read.parquet(f"{tables}/load_requests.parquet").count()
+    assert {r.status for r in reports} <= {"done", "skipped", "failed"}
+    store = GraphStore(spark, root, base=read_triples(spark, tables, complete=False))
+    sizes = {r.graph: r.n_edges for r in store.catalog().collect()}
+    last = {r.graph: r.graph_rows for r in sorted(reports, key=lambda r: r.load_id) if r.status == "done"}
+    assert last and all(sizes[g] == n for g, n in last.items())
+    t = valid_triples(store.current())
+    assert ranked.count() == graph_nodes(t).count()
+    assert ranked.agg({"nr": "sum"}).first()[0] == t.count()
+    # Searches over the store read its rankings and agree with a search that ranks anew.
+    requests = answers._node_search_requests(answers.read_requests(spark, tables), "Node")
+    assert rows_of_spark(answers.search_nodes(spark, tables, store)) == rows_of_spark(answers.search.search_nodes(t, requests))
+    assert answers.suggest_entry_points(spark, tables, graphs_from=store).where("rank = 1").count() > 0
+
+
+def test_export_reads_back_equal(spark, data_dir, tmp_path):
+    t = read_triples(spark, f"{data_dir}/odd", complete=False)
+    odd = [(g, "<s>", "<p>", o) for g, o in [("", '"a  b\\n"@en'), ("G", "<x>"), ("g", "<x>"), ("g", "<x>"), ("g/é", '"\u2028"')]]
+    bad = [("g", "<s>", "<p>", o) for o in ('"a\nb"', '"a\rb"', "no term", None)]
+    made = spark.createDataFrame(odd + bad, t.schema)
+    ntriples.write_graphs(made, str(tmp_path / "made"))
+    assert sorted(map(tuple, ntriples.read_graphs(spark, str(tmp_path / "made")).collect())) == sorted(odd)
+    assert spark.read.parquet(str(tmp_path / "made/quarantine")).count() == len(bad)
+    ntriples.write_graphs(t, str(tmp_path / "all"))
+    kept, back = rows_of_spark(ntriples.read_graphs(spark, str(tmp_path / "all"))), rows_of_spark(spark.read.parquet(str(tmp_path / "all/quarantine")))
+    assert kept + back == rows_of_spark(t)
+    assert ntriples.read_files(spark, str(tmp_path / "all/graphs/*")).count() == sum(kept.values())

@@ -7,7 +7,7 @@ no triples and so gets no rows. Parameters are used exactly as logged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleframe.operators import degrees, paths, schema, search
@@ -18,7 +18,8 @@ from tripleframe.plans.schema import CLASS_EDGE_COUNTS_SQL, COLLAPSED_SCHEMA_SQL
 from tripleframe.plans.sql import label_sql
 from tripleframe.session import broadcast_if_small, cut_lineage, work_dir
 from tripleframe.sources.requests import asked_nodes, connection_pairs, param, read_requests, requests_of
-from tripleframe.sources.triples import read_triples
+from tripleframe.sources.store import GraphStore
+from tripleframe.sources.triples import read_triples, valid_triples
 
 MAX_PATHS = 30
 
@@ -224,6 +225,31 @@ def connection_subgraph(spark: SparkSession, tables: str, found: DataFrame | Non
     return paths.connection_edges(found, ["request_id"])
 
 
+def connection_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """``(request_id, pattern, n_paths, n_shown)`` for each chosen pattern of every connection request.
+
+    ``n_paths`` counts all paths, ``n_shown`` those among the first thirty that :func:`find_connections`
+    keeps. Requests for a graph without triples have no rows.
+    """
+    t = read_triples(spark, tables)
+    asked = cut_lineage(_connection_requests(read_requests(spark, tables)).join(t.select("graph").distinct(), "graph", "left_semi"))
+
+    def allowed(p: Column) -> Column:
+        return predicate_kept(F.col("preds"), F.col("mode"), p)
+
+    edges = paths.EndpointEdges(t, asked.filter(F.col("start").isNotNull() & F.col("end").isNotNull()), ["request_id"], allowed)
+    counts = None
+    for n in paths.PATTERNS:
+        part = paths.pattern_counts(edges, n).select("request_id", "pattern", "n_paths")
+        counts = part if counts is None else counts.unionByName(part)
+    chosen = asked.select("request_id", F.explode("patterns").alias("pattern"))
+    counted = chosen.join(counts, ["request_id", "pattern"], "left").select("request_id", "pattern", F.coalesce("n_paths", F.lit(0)).alias("n_paths"))
+    # At most fourteen rows for each request.
+    earlier = Window.partitionBy("request_id").orderBy("pattern").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.greatest(F.lit(0), MAX_PATHS - F.coalesce(F.sum("n_paths").over(earlier), F.lit(0)))
+    return counted.withColumn("n_shown", F.least(F.col("n_paths"), left).cast("long"))
+
+
 def _node_search_requests(log: DataFrame, kind: str) -> DataFrame:
     return (
         requests_of(log, "autoComplete")
@@ -238,10 +264,14 @@ def search_predicates(spark: SparkSession, tables: str) -> DataFrame:
     return search.search_predicates(t, _node_search_requests(read_requests(spark, tables), "Predicate"))
 
 
-def search_nodes(spark: SparkSession, tables: str) -> DataFrame:
-    """Exact and best-connected prefix hits among nodes for each logged node autocomplete request."""
-    t = read_triples(spark, tables)
-    return search.search_nodes(t, _node_search_requests(read_requests(spark, tables), "Node"))
+def search_nodes(spark: SparkSession, tables: str, store: GraphStore | None = None) -> DataFrame:
+    """Exact and best-connected prefix hits among nodes for each logged node autocomplete request.
+
+    With a ``store`` whose rankings are published, its graphs are searched and its ranking is read.
+    """
+    t = valid_triples(store.current()) if store else read_triples(spark, tables)
+    ranking = store.published("out_degree").select("graph", F.col("node").alias("subject"), F.col("value").cast("long").alias("nr")) if store else None
+    return search.search_nodes(t, _node_search_requests(read_requests(spark, tables), "Node"), ranking=ranking)
 
 
 def neighbor_requests(log: DataFrame) -> DataFrame:
@@ -282,10 +312,13 @@ def collapsed_drilldown(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def suggest_entry_points(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Top IRIs by PageRank or by heuristic closeness for each logged entry-point request."""
+def suggest_entry_points(spark: SparkSession, tables: str, store: str | None = None, graphs_from: GraphStore | None = None) -> DataFrame:
+    """Top IRIs by PageRank or by heuristic closeness for each logged entry-point request.
+
+    With ``graphs_from``, a graph store whose rankings are published, its graphs and PageRank are read.
+    """
     store = store or work_dir(spark, "entry-points")
-    t = read_triples(spark, tables)
+    t = valid_triples(graphs_from.current()) if graphs_from else read_triples(spark, tables)
     req = requests_of(read_requests(spark, tables), "suggestedEntryPoints").select(
         "request_id", "graph", param("method").alias("method"), param("k").alias("k")
     )
@@ -296,7 +329,9 @@ def suggest_entry_points(spark: SparkSession, tables: str, store: str | None = N
         if not graphs:
             continue
         sub = t.filter(F.col("graph").isin(graphs))
-        if job == "pagerank":
+        if job == "pagerank" and graphs_from:
+            part = graphs_from.published("pagerank").withColumnRenamed("value", "importance")
+        elif job == "pagerank":
             part = pagerank(sub)
             part.write.mode("overwrite").parquet(f"{store}/pagerank")
             part = spark.read.parquet(f"{store}/pagerank")
