@@ -3,7 +3,7 @@
 BFS levels and PageRank rounds join the same edge table with a small, changing table keyed by the
 edge source. Writing the edges once, bucketed by ``(graph, src, salt)``, lets every round shuffle
 only the small side. A source with more edges than an even bucket's share is *hot*: its edges are
-spread over ``spread`` salts by a hash of the target, and only the small side's rows for hot
+spread over as many salts as it has such shares, by a hash of the target, and only the small side's rows for hot
 sources are repeated once per salt. Since a hot source holds more than ``1 / buckets`` of the edges,
 there are fewer hot sources than buckets, so the hot set is small by construction and safe to
 broadcast.
@@ -20,28 +20,27 @@ from tripleframe.session import bucketed, cut_lineage
 class SaltedEdges:
     """``(graph, src, dst, ...)`` edges written once for repeated joins on ``(graph, src)``."""
 
-    def __init__(self, edges: DataFrame, name: str, spread: int | None = None):
+    def __init__(self, edges: DataFrame, name: str):
         spark = edges.sparkSession
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.spread = spread or max(1, min(buckets, 64))
         edges = cut_lineage(edges)
         total = edges.count()
         share = max(total // buckets, 1)
         degree = edges.groupBy("graph", "src").agg(F.count(F.lit(1)).alias("n"))
-        self.hot = cut_lineage(degree.filter(F.col("n") > share).select("graph", "src", F.lit(True).alias("hot")))
-        salt = F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(self.spread))).otherwise(F.lit(0))
+        self.hot = cut_lineage(degree.filter(F.col("n") > share).select("graph", "src", F.ceil(F.col("n") / share).cast("int").alias("spread")))
+        salt = F.when(F.col("spread").isNotNull(), F.pmod(F.xxhash64("dst"), F.col("spread"))).otherwise(F.lit(0))
         flagged = edges.join(F.broadcast(self.hot), ["graph", "src"], "left").withColumn("salt", salt.cast("int"))
-        self.table = bucketed(flagged.drop("hot"), ["graph", "src", "salt"], name)
+        self.table = bucketed(flagged.drop("spread"), ["graph", "src", "salt"], name)
 
     def salted(self, side: DataFrame) -> DataFrame:
         """``side`` (with ``graph, src``) with a ``salt`` column, repeated over all salts for hot sources."""
         salts = F.when(
-            F.col("hot"), F.sequence(F.lit(0), F.lit(self.spread - 1))
+            F.col("spread").isNotNull(), F.sequence(F.lit(0), F.col("spread") - 1)
         ).otherwise(F.array(F.lit(0)))
         return (
             side.join(F.broadcast(self.hot), ["graph", "src"], "left")
             .withColumn("salt", F.explode(salts))
-            .drop("hot")
+            .drop("spread")
         )
 
     def join(self, side: DataFrame, how: str = "inner", broadcast_side: bool = False) -> DataFrame:

@@ -298,7 +298,7 @@ def class_drilldown(spark: SparkSession, tables: str) -> DataFrame:
     """Class edges touching a class with the requested label, per drill-down request."""
     edges = schema.class_edges(read_triples(spark, tables))
     req = _partial_reads(read_requests(spark, tables), "edgeFinder")
-    return schema.class_drilldown(edges.join(req, "graph"), F.col("wanted")).select(
+    return schema.class_drilldown(edges, req).select(
         "request_id", "subject_class", "predicate", "object_class", "nr"
     )
 
@@ -307,7 +307,7 @@ def collapsed_drilldown(spark: SparkSession, tables: str) -> DataFrame:
     """Collapsed-schema rows whose domain or range set has the requested name, per request."""
     rows = schema.collapsed_schema(schema.class_edges(read_triples(spark, tables)))
     req = _partial_reads(read_requests(spark, tables), "collapsedGraph")
-    return schema.collapsed_drilldown(rows.join(req, "graph"), F.col("wanted")).select(
+    return schema.collapsed_drilldown(rows, req).select(
         "request_id", "predicate", "subject_classes", "object_classes", "nr"
     )
 

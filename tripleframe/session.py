@@ -54,6 +54,37 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, int(seen.get["rows"])
 
 
+class GrowingTable:
+    """Rows added in steps and read back without another shuffle on ``keys``.
+
+    Each step is a partition of one Parquet table that is bucketed by ``keys``, so grouping or joining all
+    steps by them reads buckets where they lie, and only new rows ever move.
+    """
+
+    def __init__(self, spark: SparkSession, keys: list[str], step: str, name: str):
+        self.spark, self.keys, self.step = spark, keys, step
+        self.path, self.name = work_dir(spark, name), f"{name}_{uuid.uuid4().hex[:12]}"
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def add(self, df: DataFrame, step: int) -> tuple[int, bool]:
+        """Add ``df`` as step number ``step``; return its rows and whether they are small enough to broadcast."""
+        writer = df.withColumn(self.step, F.lit(step)).write.format("parquet").mode("append").option("path", self.path)
+        writer.partitionBy(self.step).bucketBy(self.buckets, *self.keys).saveAsTable(self.name)
+        added = self.rows(step)
+        n, size = added.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(added)), F.lit(0))).first()
+        return n, size <= BROADCAST_MAX_BYTES
+
+    def rows(self, step: int | None = None) -> DataFrame:
+        table = self.spark.table(self.name)
+        return table if step is None else table.filter(F.col(self.step) == step)
+
+    def close(self) -> DataFrame:
+        """Take the table out of the catalog, and return all its rows from its files."""
+        schema = self.rows().schema
+        self.spark.sql(f"DROP TABLE {self.name}")
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
 def row_bytes(df: DataFrame) -> Column:
     """About how many bytes the values of one row take, long literals included."""
     parts = []
