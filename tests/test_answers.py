@@ -61,3 +61,16 @@ def test_patterns_on_small_file(spark):
     edges = an.paths.EndpointEdges(t, pairs, ["graph", "start", "end"])
     counts = [an.paths.pattern_paths(edges, n).count() for n in sorted(an.paths.PATTERNS)]
     assert counts == [2, 1, 1, 0, 0, 0, 0, 4, 0, 3, 6, 0, 0, 2]
+
+
+def test_shared_midpoint_does_not_multiply_requests(spark):
+    # Forty requests whose starts share one class node; each end has a neighbour of its own in that class.
+    n = 40
+    rows = [("g", f"<s{i}>", "<type>", "<C>") for i in range(n)] + [("g", f"<x{i}>", "<type>", "<C>") for i in range(n)]
+    rows += [("g", f"<x{i}>", "<near>", f"<e{i}>") for i in range(n)]
+    t = spark.createDataFrame(rows, "graph string, subject string, predicate string, object string")
+    pairs = spark.createDataFrame([("g", f"<s{i}>", f"<e{i}>") for i in range(n)], "graph string, start string, end string")
+    edges = an.paths.EndpointEdges(t, pairs, ["graph", "start", "end"])
+    assert sum(half.count() for half in an.paths.half_paths(edges, "FBF", an.F.lit(True))) == n
+    found = {tuple(r.nodes) for r in an.paths.pattern_paths(edges, 11).collect()}
+    assert found == {(f"<s{i}>", "<C>", f"<x{i}>", f"<e{i}>") for i in range(n)}

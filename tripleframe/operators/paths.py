@@ -8,9 +8,10 @@ paths need ``a != S`` and ``b != E`` plus ``b != S`` when the middle hop is forw
 when it is backward. Repeated and parallel triples multiply rows.
 
 Paths are always expanded from the bound ends. The four endpoint edge sets (out of and into ``S``
-and ``E``) are built once per request batch and checkpointed; the middle edge of a three-hop path
-is taken from the triple table after semi-joins with the candidate midpoints on both sides, so the
-big table is never self-joined and no cross product of start and end neighbourhoods is formed.
+and ``E``) are built once per request batch and checkpointed. The middle edges of three-hop paths are
+taken from the triple table once for each direction, with the number of endpoint edges that meet at
+either end. Each is then joined through the end where fewer meet, and the other end is checked after:
+a class node that many requests share as midpoint doesn't multiply them with all of its edges.
 
 A batch is a DataFrame of bindings with key columns (for example ``request_id``), ``graph``,
 ``start`` and ``end``; an optional predicate test, a Column over the binding columns and a
@@ -20,6 +21,7 @@ A batch is a DataFrame of bindings with key columns (for example ``request_id``)
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,39 +60,88 @@ class EndpointEdges:
                 edges = edges.filter(allowed(F.col("predicate")))
             return cut_lineage(edges.select(*carry, "nbr", "predicate"))
 
-        self.out_of_start = touching("start", "subject", "object")
-        self.into_start = touching("start", "object", "subject")
-        self.out_of_end = touching("end", "subject", "object")
-        self.into_end = touching("end", "object", "subject")
+        self.touching = {
+            ("start", "F"): touching("start", "subject", "object"),
+            ("start", "B"): touching("start", "object", "subject"),
+            ("end", "F"): touching("end", "object", "subject"),
+            ("end", "B"): touching("end", "subject", "object"),
+        }
         self.allowed = allowed
+        self.middles: dict[str, DataFrame] = {}
+
+    def narrowed(self, chosen: DataFrame) -> EndpointEdges:
+        """The same for the bindings whose keys are in ``chosen``."""
+        some = copy(self)
+        some.touching = {end: rows.join(chosen, self.keys, "left_semi") for end, rows in self.touching.items()}
+        some.middles = {}
+        return some
+
+    def hop(self, end: str, direction: str, node: str, pred: str) -> DataFrame:
+        """``(bindings..., node, pred)``: neighbours of the start along a path's first hop, or of the end along its last."""
+        return self.touching[end, direction].withColumnsRenamed({"nbr": node, "predicate": pred})
 
     def first_hop(self, direction: str) -> DataFrame:
         """``(bindings..., a, p1)``: neighbours of ``S`` along the first hop."""
-        frame = self.out_of_start if direction == "F" else self.into_start
-        return frame.withColumnRenamed("nbr", "a").withColumnRenamed("predicate", "p1")
+        return self.hop("start", direction, "a", "p1")
 
     def last_hop(self, direction: str, node: str, pred: str) -> DataFrame:
         """``(keys..., node, pred)``: neighbours of ``E`` along the last hop (``F`` means node -> E)."""
-        frame = self.into_end if direction == "F" else self.out_of_end
-        return frame.select(*self.key_cols, F.col("nbr").alias(node), F.col("predicate").alias(pred))
+        return self.hop("end", direction, node, pred).select(*self.key_cols, node, pred)
+
+    def middle(self, direction: str) -> DataFrame:
+        """``(graph, a, p2, b, at_a, at_b)``: edges that can be the middle hop of some binding's path.
+
+        ``at_a`` and ``at_b`` count the endpoint edges that meet there, by the direction of their hop.
+        """
+        if direction not in self.middles:
+            def meeting(end: str, node: str) -> DataFrame:
+                hops = [self.touching[end, d].select("graph", F.col("nbr").alias(node), F.lit(d).alias("d")) for d in "FB"]
+                counts = F.struct(*(F.count_if(F.col("d") == d).alias(d) for d in "FB")).alias(f"at_{node}")
+                return hops[0].unionByName(hops[1]).filter(_no_literal(node)).groupBy("graph", node).agg(counts)
+
+            a_side, b_side = ("subject", "object") if direction == "F" else ("object", "subject")
+            edges = self.t.select("graph", F.col(a_side).alias("a"), F.col("predicate").alias("p2"), F.col(b_side).alias("b"))
+            self.middles[direction] = cut_lineage(edges.join(meeting("start", "a"), ["graph", "a"]).join(meeting("end", "b"), ["graph", "b"]))
+        return self.middles[direction]
 
 
 def _no_literal(col: str) -> Column:
     return ~F.col(col).startswith('"')
 
 
-def pattern_paths(edges: EndpointEdges, pattern: int) -> DataFrame:
-    """Rows ``(bindings..., pattern, hops, nodes, predicates)`` of one pattern."""
+def half_paths(edges: EndpointEdges, dirs: str, asked: Column) -> tuple[DataFrame, DataFrame]:
+    """Three-hop paths without their last or without their first hop: ``(bindings..., a, b, p2, and p1 or p3)``.
+
+    Every middle edge is in the half where fewer endpoint edges meet it.
+    """
+    middle = edges.middle(dirs[1])
+    at_a, at_b = F.col("at_a")[dirs[0]], F.col("at_b")[dirs[2]]
+    middle = middle.filter((at_a > 0) & (at_b > 0))
+    halves = []
+    for end, direction, node, pred, fewer in (("start", dirs[0], "a", "p1", at_a <= at_b), ("end", dirs[2], "b", "p3", at_a > at_b)):
+        half = edges.hop(end, direction, node, pred).filter(asked).join(middle.filter(fewer).drop("at_a", "at_b"), ["graph", node])
+        half = half.filter((F.col("a") != F.col("start")) & (F.col("b") != F.col("end")))
+        half = half.filter(F.col("b") != F.col("start") if dirs[1] == "F" else F.col("a") != F.col("end"))
+        halves.append(half if edges.allowed is None else half.filter(edges.allowed(F.col("p2"))))
+    return halves[0], halves[1]
+
+
+def pattern_paths(edges: EndpointEdges, pattern: int, asked: Column | None = None) -> DataFrame:
+    """Rows ``(bindings..., pattern, hops, nodes, predicates)`` of one pattern.
+
+    ``asked``, over the binding columns, leaves out bindings before any path is followed.
+    """
     dirs = PATTERNS[pattern]
     keys = edges.key_cols
     carry = edges.bindings.columns
+    asked = F.lit(True) if asked is None else asked
+    first = edges.first_hop(dirs[0]).filter(asked)
     if len(dirs) == 1:
-        first = edges.first_hop(dirs)
         rows = first.filter(F.col("a") == F.col("end")).select(
             *carry, F.array("start", "end").alias("nodes"), F.array("p1").alias("predicates")
         )
     elif len(dirs) == 2:
-        first = edges.first_hop(dirs[0]).filter(_no_literal("a") & (F.col("a") != F.col("start")))
+        first = first.filter(_no_literal("a") & (F.col("a") != F.col("start")))
         last = edges.last_hop(dirs[1], "a", "p2")
         rows = (
             first.join(last, [*keys, "a"])
@@ -98,17 +149,10 @@ def pattern_paths(edges: EndpointEdges, pattern: int) -> DataFrame:
             .select(*carry, F.array("start", "a", "end").alias("nodes"), F.array("p1", "p2").alias("predicates"))
         )
     else:
-        first = edges.first_hop(dirs[0]).filter(_no_literal("a") & (F.col("a") != F.col("start")))
-        last = edges.last_hop(dirs[2], "b", "p3").filter(_no_literal("b"))
-        a_side, b_side = ("subject", "object") if dirs[1] == "F" else ("object", "subject")
-        middle = edges.t.select("graph", F.col(a_side).alias("a"), F.col("predicate").alias("p2"), F.col(b_side).alias("b"))
-        middle = middle.join(first.select("graph", "a").distinct(), ["graph", "a"], "left_semi")
-        middle = middle.join(last.select("graph", "b").distinct(), ["graph", "b"], "left_semi")
-        rows = first.join(middle, ["graph", "a"])
-        if edges.allowed is not None:
-            rows = rows.filter(edges.allowed(F.col("p2")))
-        rows = rows.join(last, [*keys, "b"]).filter(F.col("b") != F.col("end"))
-        rows = rows.filter(F.col("b") != F.col("start") if dirs[1] == "F" else F.col("a") != F.col("end"))
+        from_start, from_end = half_paths(edges, dirs, asked)
+        rows = from_start.join(edges.last_hop(dirs[2], "b", "p3"), [*keys, "b"]).unionByName(
+            from_end.join(first.select(*keys, "a", "p1"), [*keys, "a"])
+        )
         rows = rows.select(
             *carry, F.array("start", "a", "b", "end").alias("nodes"), F.array("p1", "p2", "p3").alias("predicates")
         )

@@ -77,23 +77,16 @@ def graph_classes(t: DataFrame) -> DataFrame:
     )
 
 
-def class_distribution(t: DataFrame) -> DataFrame:
-    """``(graph, class, label, nr)``: ``rdf:type`` triples per class, repeats included."""
-    return (
-        type_triples(t)
-        .groupBy("graph", F.col("object").alias("class"))
-        .agg(F.count(F.lit(1)).alias("nr"))
-        .select("graph", "class", term_label("class").alias("label"), "nr")
-    )
+def class_distribution(t: DataFrame, k: int | None = None) -> DataFrame:
+    """``(graph, class, label, nr)``: ``rdf:type`` triples per class, repeats included; the ``k`` largest, or all."""
+    counts = type_triples(t).groupBy("graph", F.col("object").alias("class")).agg(F.count(F.lit(1)).alias("nr"))
+    return _largest(counts, "nr", "class", k).select("graph", "class", term_label("class").alias("label"), "nr")
 
 
-def predicate_distribution(t: DataFrame) -> DataFrame:
-    """``(graph, predicate, label, nr)``: triples per predicate, all predicates."""
-    return (
-        t.groupBy("graph", "predicate")
-        .agg(F.count(F.lit(1)).alias("nr"))
-        .select("graph", "predicate", term_label("predicate").alias("label"), "nr")
-    )
+def predicate_distribution(t: DataFrame, k: int | None = None) -> DataFrame:
+    """``(graph, predicate, label, nr)``: triples per predicate; the ``k`` most used ones, or all."""
+    counts = t.groupBy("graph", "predicate").agg(F.count(F.lit(1)).alias("nr"))
+    return _largest(counts, "nr", "predicate", k).select("graph", "predicate", term_label("predicate").alias("label"), "nr")
 
 
 def subject_ranking(t: DataFrame) -> DataFrame:
@@ -129,9 +122,10 @@ def out_degree_stats(t: DataFrame) -> DataFrame:
     return _degree_summary(subject_counts(t))
 
 
-def degree_distribution(t: DataFrame) -> DataFrame:
-    """``(graph, degree, instances)``: how many subjects have each out-degree."""
-    return subject_counts(t).groupBy("graph", "degree").agg(F.count(F.lit(1)).alias("instances"))
+def degree_distribution(t: DataFrame, k: int | None = None) -> DataFrame:
+    """``(graph, degree, instances)``: how many subjects have each out-degree; the ``k`` most frequent, or all."""
+    counts = subject_counts(t).groupBy("graph", "degree").agg(F.count(F.lit(1)).alias("instances"))
+    return _largest(counts, "instances", "degree", k)
 
 
 def top_by(df: DataFrame, partition: list[str], order: list, k: int) -> DataFrame:
@@ -144,6 +138,11 @@ def top_by(df: DataFrame, partition: list[str], order: list, k: int) -> DataFram
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def _largest(counts: DataFrame, size: str, name: str, k: int | None) -> DataFrame:
+    """The ``k`` rows of each graph with the largest ``size``, ties by ``name``; all rows if ``k`` is None."""
+    return counts if k is None else top_by(counts, ["graph"], [F.desc(size), F.asc(name)], k).drop("rank")
+
+
 def approx_degree_stats(t: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """``(graph, direction, p50, p90, p99, avg_degree)`` for out-degree and in-degree.
 

@@ -7,6 +7,8 @@ no triples and so gets no rows. Parameters are used exactly as logged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -192,20 +194,15 @@ def find_connections_of(t: DataFrame, log: DataFrame, limit: int = MAX_PATHS) ->
     bindings = req.select("request_id", "graph", "start", "end", "preds", "mode", "patterns")
     edges = paths.EndpointEdges(t, bindings, ["request_id"], allowed)
 
-    def run(numbers: list[int], chosen: DataFrame) -> DataFrame | None:
-        out = None
-        for n in numbers:
-            part = paths.pattern_paths(edges, n).filter(F.array_contains("patterns", F.lit(n)))
-            part = part.join(chosen, "request_id", "left_semi")
-            out = part if out is None else out.unionByName(part)
-        return out
+    def run(edges: paths.EndpointEdges, hops: list[int]) -> DataFrame:
+        found = [paths.pattern_paths(edges, n, F.array_contains("patterns", F.lit(n))) for n, d in paths.PATTERNS.items() if len(d) in hops]
+        return reduce(DataFrame.unionByName, found)
 
     order = [F.asc("pattern"), F.asc("nodes"), F.asc("predicates")]
-    short = cut_lineage(top_by(run(list(range(1, 7)), bindings.select("request_id")), ["request_id"], order, limit))
+    short = cut_lineage(top_by(run(edges, [1, 2]), ["request_id"], order, limit))
     full = short.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= limit)
     pending = bindings.select("request_id").join(full, "request_id", "left_anti")
-    long = run(list(range(7, 15)), pending)
-    both = short.drop("rank").unionByName(long)
+    both = short.drop("rank").unionByName(run(edges.narrowed(pending), [3]))
     return top_by(both, ["request_id"], order, limit).select(
         "request_id", F.col("rank").cast("int").alias("rank"), *paths.PATH_COLUMNS
     )
