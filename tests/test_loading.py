@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, rows_of_spark
 from tripleframe.plans import answers, loading
-from tripleframe.sources import ntriples, turtle
+from tripleframe.sources import files, ntriples, turtle
 from tripleframe.sources.store import GraphStore
 from tripleframe.sources.triples import graph_nodes, read_triples, valid_triples
 
@@ -274,4 +274,24 @@ def test_export_reads_back_equal(spark, data_dir, tmp_path):
     ntriples.write_graphs(t, str(tmp_path / "all"))
     kept, back = rows_of_spark(ntriples.read_graphs(spark, str(tmp_path / "all"))), rows_of_spark(spark.read.parquet(str(tmp_path / "all/quarantine")))
     assert kept + back == rows_of_spark(t)
-    assert ntriples.read_files(spark, str(tmp_path / "all/graphs/*")).count() == sum(kept.values())
+    assert files.read_folder(spark, str(tmp_path / "all/graphs/*")).count() == sum(kept.values())
+
+
+def test_folders_read_like_line_tables(spark, tmp_path):
+    # Blocks of 64 bytes, so that each file is read by several tasks.
+    texts = {"a.ttl": "@prefix p: <http://one/> .\n" + "".join(f"p:s{i} p:is {i} .\n" for i in range(40)), "b.ttl": "p:s p:is 1 .\n\n# p\n@prefix p: <http://two/> .\np:s p:is 1 .\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        lines = {(r.path.rsplit("/", 1)[1], r.line_no): r.value for r in files.numbered_lines(spark, str(tmp_path)).collect()}
+        dropped = files.read_folder(spark, str(tmp_path), "turtle", "drop").collect()
+        kept = files.read_folder(spark, str(tmp_path), "turtle", "keep").filter("subject is null").collect()
+        with pytest.raises(Exception, match="b.ttl line 1"):
+            files.read_folder(spark, str(tmp_path), "turtle").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert lines == {(name, i): line for name, text in texts.items() for i, line in enumerate(text.splitlines(), 1)}
+    assert {r.subject for r in dropped} == {f"<http://one/s{i}>" for i in range(40)} | {"<http://two/s>"}
+    assert [r._corrupt_record for r in kept] == ["p:s p:is 1 ."]

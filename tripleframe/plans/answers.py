@@ -18,7 +18,7 @@ from tripleframe.operators.stats import top_by
 from tripleframe.plans import ranking
 from tripleframe.plans.schema import CLASS_EDGE_COUNTS_SQL, COLLAPSED_SCHEMA_SQL, set_name_sql
 from tripleframe.plans.sql import label_sql
-from tripleframe.session import broadcast_if_small, cut_lineage, work_dir
+from tripleframe.session import broadcast_if_small, cut_lineage, path_exists, work_dir, written
 from tripleframe.sources.requests import asked_nodes, connection_pairs, param, read_requests, requests_of
 from tripleframe.sources.store import GraphStore
 from tripleframe.sources.triples import read_triples, valid_triples
@@ -209,16 +209,18 @@ def find_connections_of(t: DataFrame, log: DataFrame, limit: int = MAX_PATHS) ->
 
 
 def find_connections(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """First thirty paths of each logged connection request, stored under ``<store>/paths``."""
-    store = store or work_dir(spark, "connections")
+    """First thirty paths of each logged connection request, kept in the new folder ``<store>/paths``."""
     found = find_connections_of(read_triples(spark, tables), read_requests(spark, tables))
-    found.write.mode("overwrite").parquet(f"{store}/paths")
-    return spark.read.parquet(f"{store}/paths")
+    return written(found, f"{store or work_dir(spark, 'connections')}/paths")
 
 
-def connection_subgraph(spark: SparkSession, tables: str, found: DataFrame | None = None) -> DataFrame:
-    """Distinct stored triples on each connection request's found paths."""
-    found = found if found is not None else find_connections(spark, tables)
+def connection_subgraph(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Distinct stored triples on each connection request's paths.
+
+    The paths are those that :func:`find_connections` kept in ``store``; if there are none, it runs first.
+    """
+    kept = store is not None and path_exists(spark, f"{store}/paths")
+    found = spark.read.parquet(f"{store}/paths") if kept else find_connections(spark, tables, store)
     return paths.connection_edges(found, ["request_id"])
 
 
@@ -291,68 +293,88 @@ def _partial_reads(log: DataFrame, source: str) -> DataFrame:
     )
 
 
+def class_drilldown_of(edges: DataFrame, log: DataFrame) -> DataFrame:
+    """The drill-down requests of ``log`` into ``edges``, the class edges of all graphs."""
+    return schema.class_drilldown(edges, _partial_reads(log, "edgeFinder")).select(
+        "request_id", "subject_class", "predicate", "object_class", "nr"
+    )
+
+
 def class_drilldown(spark: SparkSession, tables: str) -> DataFrame:
     """Class edges touching a class with the requested label, per drill-down request."""
-    edges = schema.class_edges(read_triples(spark, tables))
-    req = _partial_reads(read_requests(spark, tables), "edgeFinder")
-    return schema.class_drilldown(edges, req).select(
-        "request_id", "subject_class", "predicate", "object_class", "nr"
+    return class_drilldown_of(schema.class_edges(read_triples(spark, tables)), read_requests(spark, tables))
+
+
+def collapsed_drilldown_of(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """The drill-down requests of ``log`` into ``rows``, the collapsed schema of all graphs."""
+    return schema.collapsed_drilldown(rows, _partial_reads(log, "collapsedGraph")).select(
+        "request_id", "predicate", "subject_classes", "object_classes", "nr"
     )
 
 
 def collapsed_drilldown(spark: SparkSession, tables: str) -> DataFrame:
     """Collapsed-schema rows whose domain or range set has the requested name, per request."""
     rows = schema.collapsed_schema(schema.class_edges(read_triples(spark, tables)))
-    req = _partial_reads(read_requests(spark, tables), "collapsedGraph")
-    return schema.collapsed_drilldown(rows, req).select(
-        "request_id", "predicate", "subject_classes", "object_classes", "nr"
+    return collapsed_drilldown_of(rows, read_requests(spark, tables))
+
+
+def closeness_asked(log: DataFrame, *endpoints: str) -> DataFrame:
+    """``(graph)``: graphs whose top closeness some request to ``endpoints`` asks for."""
+    asks = F.when(F.col("endpoint") == "suggestedEntryPoints", param("method") == "ClosenessRanking").when(
+        F.col("endpoint") == "calculateCentrality", param("metric") == "4"
     )
+    return log.filter(F.col("endpoint").isin(*endpoints) & asks).select("graph").distinct()
+
+
+def closeness_for(t: DataFrame, graphs: DataFrame, store: str) -> DataFrame | None:
+    """Top closeness of the given graphs, kept in ``store``; None if there are no graphs."""
+    if graphs.isEmpty():
+        return None
+    return ranking.top_closeness_of(t.join(broadcast_if_small(graphs), "graph", "left_semi"), store)
 
 
-def suggest_entry_points(spark: SparkSession, tables: str, store: str | None = None, graphs_from: GraphStore | None = None) -> DataFrame:
+def suggest_entry_points(
+    spark: SparkSession, tables: str, store: str | None = None, graphs_from: GraphStore | None = None, closeness: DataFrame | None = None
+) -> DataFrame:
     """Top IRIs by PageRank or by heuristic closeness for each logged entry-point request.
 
     With ``graphs_from``, a graph store whose rankings are published, its graphs and PageRank are read.
+    ``closeness`` may be a ready table of top closeness.
     """
     store = store or work_dir(spark, "entry-points")
     t = valid_triples(graphs_from.current()) if graphs_from else read_triples(spark, tables)
-    req = requests_of(read_requests(spark, tables), "suggestedEntryPoints").select(
+    log = read_requests(spark, tables)
+    req = requests_of(log, "suggestedEntryPoints").select(
         "request_id", "graph", param("method").alias("method"), param("k").alias("k")
     )
-    wanted = {(r.method, r.graph) for r in req.select("method", "graph").distinct().collect()}
-    scores = None
-    for method, job in (("PageRanking", "pagerank"), ("ClosenessRanking", "closeness")):
-        graphs = sorted(g for m, g in wanted if m == method)
-        if not graphs:
-            continue
-        sub = t.filter(F.col("graph").isin(graphs))
-        if job == "pagerank" and graphs_from:
-            part = graphs_from.published("pagerank").withColumnRenamed("value", "importance")
-        elif job == "pagerank":
-            part = pagerank(sub)
-            part.write.mode("overwrite").parquet(f"{store}/pagerank")
-            part = spark.read.parquet(f"{store}/pagerank")
-        else:
-            part = ranking.top_closeness_of(sub, f"{store}/closeness")
-        part = part.select(F.lit(method).alias("method"), "graph", "node", "importance")
-        scores = part if scores is None else scores.unionByName(part)
-    if scores is None:
-        scores = spark.createDataFrame([], "method string, graph string, node string, importance double")
+    if closeness is None:
+        closeness = closeness_for(t, closeness_asked(log, "suggestedEntryPoints"), f"{store}/closeness")
+    ranked = req.filter(F.col("method") == "PageRanking").select("graph").distinct()
+    if graphs_from:
+        importance = graphs_from.published("pagerank").withColumnRenamed("value", "importance")
+    elif ranked.isEmpty():
+        importance = None
+    else:
+        importance = written(pagerank(t.join(broadcast_if_small(ranked), "graph", "left_semi")), f"{store}/pagerank")
+    scores = spark.createDataFrame([], "method string, graph string, node string, importance double")
+    for method, part in (("PageRanking", importance), ("ClosenessRanking", closeness)):
+        if part is not None:
+            scores = scores.unionByName(part.select(F.lit(method).alias("method"), "graph", "node", "importance"))
     return search.suggest_entry_points(req, scores)
 
 
-def centrality_lookup(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def centrality_lookup(spark: SparkSession, tables: str, store: str | None = None, closeness: DataFrame | None = None) -> DataFrame:
     """``(request_id, node, metric, value)`` for each logged centrality request.
 
-    Metric ``1`` is the node's in-degree and ``2`` its out-degree (0 for an unknown or null node);
-    other metrics have a null value, and metric ``4`` also stores the graph's top closeness.
+    Metric ``1`` is the node's in-degree and ``2`` its out-degree (0 for an unknown or null node); other
+    metrics have a null value, and metric ``4`` also keeps the graph's top closeness in ``store``, unless
+    ``closeness`` is a table that has it already.
     """
-    store = store or work_dir(spark, "centrality")
-    t = read_triples(spark, tables)
-    req = requests_of(read_requests(spark, tables), "calculateCentrality").select(
+    t, log = read_triples(spark, tables), read_requests(spark, tables)
+    graphs = t.select("graph").distinct()
+    req = requests_of(log, "calculateCentrality").select(
         "request_id", "graph", param("node").alias("node"), param("metric").alias("metric")
     )
-    graphs = t.select("graph").distinct()
     req = req.join(graphs, "graph", "left_semi")
     nodes = req.filter(F.col("node").isNotNull()).select("graph", "node").distinct()
     ins = degrees.in_degree(t, nodes).withColumnRenamed("degree", "d_in")
@@ -363,9 +385,9 @@ def centrality_lookup(spark: SparkSession, tables: str, store: str | None = None
         .when(F.col("metric") == "2", F.coalesce("d_out", F.lit(0)))
         .cast("long")
     )
-    closeness_graphs = sorted({r.graph for r in req.filter(F.col("metric") == "4").select("graph").distinct().collect()})
-    if closeness_graphs:
-        ranking.top_closeness_of(t.filter(F.col("graph").isin(closeness_graphs)), f"{store}/closeness")
+    if closeness is None:
+        asked = closeness_asked(log, "calculateCentrality").join(graphs, "graph", "left_semi")
+        closeness_for(t, asked, f"{store or work_dir(spark, 'centrality')}/closeness")
     return answered.select("request_id", "node", "metric", value.alias("value"))
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tripleframe.operators import degrees, pagerank as pr, traversal
 from tripleframe.plans.sql import VALID_TRIPLES_SQL
-from tripleframe.session import work_dir
+from tripleframe.session import path_exists, work_dir, written
 from tripleframe.sources.requests import asked_nodes, read_requests
-from tripleframe.sources.triples import read_triples, with_predicates
+from tripleframe.sources.triples import graph_nodes, read_triples, with_predicates
 
 # Predicates of the person-to-person network used by the social rankings.
 KNOWS = "<http://vocab.socnet.test/ns#knows>"
@@ -24,11 +24,6 @@ LIKES = "<http://vocab.socnet.test/ns#likes>"
 SOCIAL_PREDICATES = (KNOWS, FOLLOWS, LIKES)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def in_degree(spark: SparkSession, tables: str) -> DataFrame:
     """In-degree of every node named in the request log (0 when unknown)."""
     return degrees.in_degree(read_triples(spark, tables), asked_nodes(read_requests(spark, tables)))
@@ -114,13 +109,21 @@ FROM {VALID_TRIPLES_SQL} WHERE subject <> object GROUP BY graph, subject
 
 
 def node_dictionary(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Unique 64-bit id per node, written once to ``<store>/dictionary`` and read back."""
-    store = store or work_dir(spark, "dictionary")
-    return _write(degrees.node_dictionary(read_triples(spark, tables)), f"{store}/dictionary")
+    """Unique 64-bit id per node, kept in ``<store>/dictionary``.
+
+    Nodes that a kept dictionary lacks are added to it; the ids of the others never change.
+    """
+    path = f"{store or work_dir(spark, 'dictionary')}/dictionary"
+    t = read_triples(spark, tables)
+    if not path_exists(spark, path):
+        return written(degrees.node_dictionary(t), path)
+    degrees.node_dictionary(t, spark.read.parquet(path)).write.mode("append").parquet(path)
+    nodes = graph_nodes(t)
+    return spark.read.parquet(path).join(nodes, ["graph", "node"], "left_semi")
 
 
 def encode_edges(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Non-loop triples as id pairs from the written node dictionary."""
+    """Non-loop triples as id pairs, with the ids that :func:`node_dictionary` keeps in the same ``store``."""
     store = store or work_dir(spark, "encoded")
     t = read_triples(spark, tables)
     dictionary = node_dictionary(spark, tables, store)
@@ -130,7 +133,7 @@ def encode_edges(spark: SparkSession, tables: str, store: str | None = None) ->
 def encode_graph(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Write the node dictionary and the encoded edges of every graph; return the written edges."""
     store = store or work_dir(spark, "encoded")
-    return _write(encode_edges(spark, tables, store), f"{store}/edges")
+    return written(encode_edges(spark, tables, store), f"{store}/edges")
 
 
 def neighbor_fanout(spark: SparkSession, tables: str) -> DataFrame:
@@ -192,9 +195,9 @@ def closeness_candidates(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_closeness_of(t: DataFrame, store: str, n_hubs: int = 10, k: int = 10) -> DataFrame:
     """Heuristic top closeness of ``t``; hub distances, candidates and scores are written to ``store``."""
-    distances = _write(traversal.hub_distances(t, n_hubs), f"{store}/hub_distances")
-    candidates = _write(traversal.closeness_candidates(distances, k), f"{store}/candidates")
-    return _write(traversal.top_closeness(t, candidates), f"{store}/closeness")
+    distances = written(traversal.hub_distances(t, n_hubs), f"{store}/hub_distances")
+    candidates = written(traversal.closeness_candidates(distances, k), f"{store}/candidates")
+    return written(traversal.top_closeness(t, candidates), f"{store}/closeness")
 
 
 def top_closeness(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -211,14 +214,14 @@ def social_closeness(spark: SparkSession, tables: str, store: str | None = None)
 def pagerank(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Ten PageRank rounds over every graph; the ranking is written to ``<store>/pagerank``."""
     store = store or work_dir(spark, "pagerank")
-    return _write(pr.pagerank(read_triples(spark, tables)), f"{store}/pagerank")
+    return written(pr.pagerank(read_triples(spark, tables)), f"{store}/pagerank")
 
 
 def social_pagerank(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """PageRank over the knows, follows and likes triples of each graph."""
     store = store or work_dir(spark, "social-pagerank")
     t = with_predicates(read_triples(spark, tables), list(SOCIAL_PREDICATES))
-    return _write(pr.pagerank(t), f"{store}/pagerank")
+    return written(pr.pagerank(t), f"{store}/pagerank")
 
 
 def pagerank_mass_stop(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tripleframe.functions.terms import (
 )
 from tripleframe.operators import stats
 from tripleframe.plans.sql import RDF_TYPE_SQL, VALID_TRIPLES_SQL, label_sql, nodes_sql
-from tripleframe.session import work_dir
+from tripleframe.session import work_dir, written
 from tripleframe.sources.triples import graph_nodes as _graph_nodes
 from tripleframe.sources.triples import read_triples
 
@@ -160,8 +160,7 @@ def approx_degree_stats(spark: SparkSession, tables: str) -> DataFrame:
 def graph_profile(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """The statistics page of every graph, written to ``<store>/profile`` and read back."""
     store = store or work_dir(spark, "profile")
-    stats.graph_profile(read_triples(spark, tables)).write.mode("overwrite").parquet(f"{store}/profile")
-    return spark.read.parquet(f"{store}/profile")
+    return written(stats.graph_profile(read_triples(spark, tables)), f"{store}/profile")
 
 
 GRAPH_PROFILE_SQL = f"""
