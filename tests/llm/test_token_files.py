@@ -52,6 +52,16 @@ def test_files_hold_every_document_in_order(spark, tmp_path, tokenizer):
     assert sums == {(d, a): (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for d, _, a, ids in expected}
 
 
+def test_only_document_ends_carry_the_end_id(spark, tokenizer):
+    texts = ["# Title\nSome text\n# Next\nmore", "C# and #", "none", ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    got = [np.frombuffer(r.ids, "<u2").tolist() for r in token_files.encoded_bytes(docs, tokenizer).collect()]
+    plain = Tokenizer.from_file(tokenizer)
+    ids = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sum(x.count(2) for x in ids) == 3
+    assert got == [[plain.get_vocab_size() if i == 2 else i for i in x] for x in ids]
+
+
 def test_empty_table(spark, tmp_path, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(docs, f"{tmp_path}/none", tokenizer)

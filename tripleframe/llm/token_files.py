@@ -186,19 +186,24 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def encoded_bytes(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encoded_bytes(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """The ids of each text of ``docs``, its only column, as little-endian two-byte numbers: (ids).
 
-    For vocabularies of up to 65,536 entries. No end id is added.
+    No end id is added. Where a text itself has the id ``end_id``, the first number after the vocabulary
+    stands for it, so that only the ends of documents can carry the end id. That number must fit too.
     """
-    rules = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    text = Path(tokenizer).read_text(encoding="utf-8")
+    free = max(Tokenizer.from_str(text).get_vocab().values()) + 1
+    if free >= 1 << 16:
+        raise ValueError(f"{tokenizer} has too many ids for two bytes each")
+    rules = docs.sparkSession.sparkContext.broadcast(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(rules.value)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 ids, lengths = own.encode([t or "" for t in batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist()], 0)
-                raw, ends = ids.astype("<u2").tobytes(), (2 * np.cumsum(lengths)).tolist()
+                raw, ends = np.where(ids == end_id, free, ids).astype("<u2").tobytes(), (2 * np.cumsum(lengths)).tolist()
                 texts = [raw[e - 2 * n : e - 2] for e, n in zip(ends, lengths.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["ids"])
 
