@@ -48,3 +48,13 @@ def test_captures_meet_the_lists_of_their_day(spark):
         assert (r.matches, r.blocked) == (expected, bool(expected))
     assert not any(r.blocked for r in url_filters.judged(table, listed.limit(0)).collect())
     assert url_filters.judged(table.limit(0), listed).count() == 0
+
+
+def test_deep_folders_and_domains_meet_their_entries(spark):
+    host, path = ".".join(f"h{i}" for i in range(15)) + ".test", "/".join(f"f{i}" for i in range(40))
+    names = [f"{host}/{path}", f"{host}/{path[:-4]}", host.partition(".")[2], host]
+    captures = spark.createDataFrame([(1, f"http://{host}/{path}", START), (2, f"http://{host}/other", START)], "page_id long, url string, fetched_at timestamp")
+    for listed in (names, *([name] for name in names)):
+        entries = spark.createDataFrame([("p", name, START, True) for name in listed], "list string, name string, at timestamp, added boolean")
+        got = {r.capture_id: r.matches for r in url_filters.judged(captures, entries).collect()}
+        assert got == {1: sorted(f"p:{x}" for x in listed), 2: sorted(f"p:{x}" for x in listed if "/" not in x)}

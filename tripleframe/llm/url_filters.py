@@ -12,25 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Names above a capture's own host, and folders of its path, that entries can name.
-DOMAIN_LEVELS = 10
-PATH_LEVELS = 10
 
-
-def url_names(url: Column) -> Column:
+def url_names(url: Column, most_parts: int | None = None) -> Column:
     """All names an entry could block a URL by: its host, domains above it, and prefixes host/folder/...
 
     Scheme, user, port, query and fragment don't count, nor do a leading "www." and letter case in the host.
+    With ``most_parts``, names with more labels or more folders than that may be left out.
     """
     parts = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)(?::\d*)?([^?#\s]*)"
     host = F.regexp_replace(F.lower(F.regexp_extract(url, parts, 1)), r"^www\.|\.$", "")
     labels = F.split(host, r"\.")
     folders = F.array_remove(F.split(F.regexp_extract(url, parts, 2), "/"), "")
-    domains = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(DOMAIN_LEVELS))), lambda i: F.array_join(F.slice(labels, -i, i), "."))
-    count = F.least(F.size(folders), F.lit(PATH_LEVELS))
+    # ``least`` passes over nulls.
+    most = F.lit(most_parts).cast("int")
+    domains = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), most)), lambda i: F.array_join(F.slice(labels, -i, i), "."))
+    count = F.least(F.size(folders), most)
     prefixes = F.transform(F.sequence(F.lit(1), count), lambda i: F.concat_ws("/", host, F.array_join(F.slice(folders, 1, i), "/")))
     nothing = F.array().cast("array<string>")
-    return F.when((host == "") | url.isNull(), nothing).otherwise(F.concat(domains, F.array(host), F.when(count > 0, prefixes).otherwise(nothing)))
+    return F.when((host == "") | url.isNull(), nothing).otherwise(F.concat(domains, F.when(count > 0, prefixes).otherwise(nothing)))
 
 
 def intervals(entries: DataFrame) -> DataFrame:
@@ -52,8 +51,10 @@ def judged(captures: DataFrame, entries: DataFrame, capture_id: str = "page_id",
     A capture without a URL, host or time matches nothing. Repeated rows stay repeated.
     """
     held = intervals(entries)
+    # No entry has more labels or folders than this, so longer names of a URL, of which there can be thousands, meet none.
+    most_parts = entries.where("name is not null").agg(F.max(F.size(F.split("name", "[./]")))).first()[0] or 1
     own = captures.select(F.col(capture_id).alias("capture_id"), F.col(url).alias("url"), F.col(fetched_at).alias("fetched_at"))
-    asked = own.where("fetched_at is not null").distinct().select("*", F.explode(F.array_distinct(url_names(F.col("url")))).alias("name"), F.trunc("fetched_at", "month").alias("month"))
+    asked = own.where("fetched_at is not null").distinct().select("*", F.explode(F.array_distinct(url_names(F.col("url"), most_parts))).alias("name"), F.trunc("fetched_at", "month").alias("month"))
     # An interval without an end lasts until the last capture.
     until = F.lit(captures.agg(F.max(fetched_at)).first()[0]).cast("timestamp")
     closed = held.withColumn("last", F.least(F.coalesce("valid_to", until), until)).where("valid_from <= last")
