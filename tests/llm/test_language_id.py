@@ -79,3 +79,14 @@ def test_texts_in_no_known_language_go(spark, labelled):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in labelled.collect()}
     assert language_id.in_known_languages(docs.limit(0)).count() == 0
+
+
+def test_unlabelled_texts_in_another_language_of_the_same_letters_go(spark, labelled, monkeypatch):
+    rng = random.Random(8)
+    monkeypatch.setitem(SYLLABLES, "other", ["gub", "wof", "mip", "dasz"])
+    known = [(1000 + i, made_up_text(lang, rng, 60), None) for i, lang in enumerate(["aa", "bb", "cc"] * 10)]
+    short = [(2000, "Kari.", None), (2001, "toen ri", None)]
+    others = [(3000 + i, made_up_text("other", rng, 60), None) for i in range(30)]
+    docs = labelled.union(spark.createDataFrame(known + short + others, labelled.schema))
+    kept = {r.doc_id for r in language_id.in_known_languages(docs).collect()}
+    assert kept == {r.doc_id for r in labelled.collect()} | {r[0] for r in known + short}

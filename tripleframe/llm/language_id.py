@@ -30,6 +30,11 @@ SAMPLE_SEED = 17
 UNDETERMINED = "und"
 # Texts that no language codes in fewer bits a byte than plain bytes take are in none of them.
 MOST_BITS_PER_BYTE = 8.0
+# Other languages in the same letters take about 5 to 7 bits a byte, and unseen texts of known languages 2 to 3. The
+# limit between them is so many times what all but one in a hundred unseen texts of a language need.
+UNSEEN_MARGIN = 1.5
+# Numbers, keys and addresses cost as much as plain bytes in any language; a text may have so many bytes of them.
+FREE_BYTES = 96
 # Texts are scored in portions of about this many bytes.
 PORTION_BYTES = 256 << 10
 START = b"\n" * ORDER
@@ -231,11 +236,27 @@ def held_out_languages(spark: SparkSession, tables: str) -> DataFrame:
     return with_language(docs.select("doc_id", "held_out", "text"), model)
 
 
+def unseen_limits(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, float]:
+    """For each labelled language, the most bits a byte that a text of it should need.
+
+    They come from the fifth of the labelled texts that is kept out of a model of the others. A language
+    with no text in that fifth is left out.
+    """
+    unseen = F.pmod(F.xxhash64(text), F.lit(5)) == 0
+    model = fit(docs.where(~unseen), text, language)
+    known = docs.where(unseen & F.col(language).isNotNull() & F.col(text).isNotNull())
+    scored = with_language(known.select(F.col(language).cast("string").alias("label"), F.col(text).alias("text")), model)
+    needed = scored.where(F.col("lang_pred") != UNDETERMINED).groupBy("label").agg(F.percentile_approx("bits_per_byte", 0.99, 1000))
+    return {name: min(UNSEEN_MARGIN * bits, MOST_BITS_PER_BYTE) for name, bits in needed.collect()}
+
+
 def in_known_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """The documents, with all their columns, whose text is in one of the languages that ``language`` labels.
 
     Texts without letters go, and so do those that no language's model codes in fewer than
-    MOST_BITS_PER_BYTE bits a byte. Without any label nothing can be told apart, and all documents stay.
+    MOST_BITS_PER_BYTE bits a byte. A text without a label also goes if, FREE_BYTES of it aside, it needs
+    more bits than unseen texts of the likeliest language do. Without any label nothing can be told
+    apart, and all documents stay.
     """
     model = fit(docs, text, language)
     if not model.languages:
@@ -243,4 +264,13 @@ def in_known_languages(docs: DataFrame, text: str = "text", language: str = "lan
     renamed, names = with_own_names(docs)
     copied = renamed.withColumn("scored_text", F.col(names[text]))
     scored = with_language(copied, model, "scored_text")
-    return restored(scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE)), docs)
+    fits = (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE)
+    unlabelled = F.col(names[language]).isNull()
+    if not docs.where(F.col(language).isNull()).isEmpty():
+        most = F.lit(MOST_BITS_PER_BYTE)
+        for name, bits in unseen_limits(docs, text, language).items():
+            most = F.when(F.col("lang_pred") == name, F.lit(bits)).otherwise(most)
+        size = F.octet_length(names[text])
+        free = F.least(size, F.lit(FREE_BYTES))
+        fits &= ~unlabelled | (F.col("bits_per_byte") * size <= most * (size - free) + MOST_BITS_PER_BYTE * free)
+    return restored(scored.where(fits), docs)
