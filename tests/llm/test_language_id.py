@@ -83,7 +83,7 @@ def test_texts_in_no_known_language_go(spark, labelled):
 
 def test_unlabelled_texts_in_another_language_of_the_same_letters_go(spark, labelled, monkeypatch):
     rng = random.Random(8)
-    monkeypatch.setitem(SYLLABLES, "other", ["gub", "wof", "mip", "dasz"])
+    monkeypatch.setitem(SYLLABLES, "other", ["kan", "rito", "ten", "ir"])
     known = [(1000 + i, made_up_text(lang, rng, 60), None) for i, lang in enumerate(["aa", "bb", "cc"] * 10)]
     short = [(2000, "Kari.", None), (2001, "toen ri", None)]
     others = [(3000 + i, made_up_text("other", rng, 60), None) for i in range(30)]
