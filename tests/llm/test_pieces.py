@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tripleframe.llm import pieces
+from tripleframe.llm import pieces, storage
 
 # Made-up texts with unusual white space, marks and characters.
 ODD_TEXTS = [
@@ -39,7 +39,7 @@ def test_a_difference_from_the_library_is_an_error():
 
 @pytest.mark.parametrize("portion", [1, 100, 1 << 20])
 def test_documents_are_encoded_and_restored(spark, library, monkeypatch, portion):
-    monkeypatch.setattr(pieces, "PORTION_BYTES", portion)
+    monkeypatch.setattr(storage, "PORTION_BYTES", portion)
     rows = [(i, t, "own") for i, t in enumerate(ODD_TEXTS)] + [(None, "no id", None), (3, "twice", "x"), (3, "twice", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids_sha256 string").withColumnRenamed("text", "body")
     tokens = pieces.encoded(docs, pieces.default_model(), "body")

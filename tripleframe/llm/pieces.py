@@ -2,8 +2,9 @@
 
 Encoding starts from single characters and joins adjacent pairs until no pair is a piece. An agenda holds
 the pairs in order of their pieces' scores, leftmost first among equals. No piece goes on over a space
-that follows other characters, so the words of a text are encoded apart, each distinct one once. What a
-worker learns of new words is compared in each batch with the sentencepiece library. A model with other
+that follows other characters, so the words of a text are encoded apart, and frequent ones only once. A
+word is cut further between characters that stand together in no piece, such as its end and a comma. What
+a worker learns of new words is compared in each batch with the sentencepiece library. A model with other
 rules, such as one that rewrites characters, thus stops the job instead of giving other ids.
 """
 
@@ -13,8 +14,11 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
+from itertools import pairwise
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -24,22 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tripleframe.llm.storage import portions
 from tripleframe.session import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-# Words whose ids a worker keeps; with more, it starts anew.
+# Words, and parts of words, whose ids a worker keeps; rarer ones are encoded again when they return.
 KEPT_WORDS = 300_000
-# Texts are encoded in portions of about this many bytes, or one text.
-PORTION_BYTES = 4 << 20
 # A word of a text after its first space: further spaces, then everything up to the next space.
 SPACED_WORDS = re.compile(" ( *[^ ]*)")
 
 
-def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<i4").tobytes()
-
-
 class PieceEncoder(dict[str, bytes]):
     """The ids of words, four little-endian bytes each, found when a word is first asked for.
 
@@ -58,40 +57,48 @@ class PieceEncoder(dict[str, bytes]):
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("the model has pieces that reach over words")
         self.scores = {piece: lib.get_score(i) for piece, i in self.pieces.items()}
-        self.begin, self.end = id_bytes([lib.bos_id()]), id_bytes([lib.eos_id()])
+        self.pairs = {a + b for piece in self.pieces for a, b in pairwise(piece)}
+        self.begin, self.end = (array("i", [i]).tobytes() for i in (lib.bos_id(), lib.eos_id()))
+        self.part_ids = lru_cache(KEPT_WORDS)(self.ids_of)
         self.unchecked: list[str] = []
 
     def merged(self, text: str) -> list[str]:
         """``text`` cut into pieces: neighbours are joined, best score first, while any two make a piece."""
         parts, scores = list(text), self.scores
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts) and (pair := parts[left] + parts[right]) in scores:
-                heapq.heappush(agenda, (-scores[pair], left, right, pair))
-
-        for right in range(1, len(parts)):
-            propose(right - 1, right)
+        agenda = [(-scores[pair], i, i + 1, pair) for i, pair in enumerate(map(add, text, text[1:])) if pair in scores]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, pair = heapq.heappop(agenda)
             # Either may have been joined to another part since.
             if not parts[left] or not parts[right] or parts[left] + parts[right] != pair:
                 continue
             parts[left], parts[right] = pair, ""
-            after[left] = after[right]
-            if after[left] < len(parts):
-                before[after[left]] = left
-            propose(before[left], left)
-            propose(left, after[left])
+            first, last = before[left], after[right]
+            after[left] = last
+            if last < len(parts):
+                before[last] = left
+                if (longer := pair + parts[last]) in scores:
+                    heapq.heappush(agenda, (-scores[longer], left, last, longer))
+            if first >= 0 and (longer := parts[first] + pair) in scores:
+                heapq.heappush(agenda, (-scores[longer], first, left, longer))
         return [part for part in parts if part]
 
-    def __missing__(self, word: str) -> bytes:
+    def ids_of(self, text: str) -> bytes:
+        """The ids of a text that no piece reaches into or out of."""
         ids: list[int] = []
-        for part in self.merged(SPACE + word.replace(" ", SPACE)):
-            ids += [self.pieces[part]] if part in self.pieces else [self.byte_ids[b] for b in part.encode()]
+        for part in self.merged(text):
+            if part in self.pieces:
+                ids.append(self.pieces[part])
+            else:
+                ids += [self.byte_ids[b] for b in part.encode()]
+        return array("i", ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        text, pairs = SPACE + word.replace(" ", SPACE), self.pairs
+        cuts = [0, *(i for i, pair in enumerate(map(add, text, text[1:]), 1) if pair not in pairs), len(text)]
+        self[word] = found = b"".join([self.part_ids(text[a:b]) for a, b in pairwise(cuts)])
         self.unchecked.append(word)
-        self[word] = found = id_bytes(ids)
         return found
 
     def encode(self, text: str) -> bytes:
@@ -107,11 +114,12 @@ class PieceEncoder(dict[str, bytes]):
         # The library has no ids at all for an empty text, so a lone space can't be asked for.
         words = [word for word in self.unchecked if word]
         for word, ids in zip(words, self.library.encode(words, num_threads=1), strict=True):
-            if id_bytes(ids) != self[word]:
+            if array("i", ids).tobytes() != self[word]:
                 raise ValueError(f"the sentencepiece library encodes {word!r} in another way")
-        self.unchecked = []
         if len(self) > KEPT_WORDS:
-            self.clear()
+            for word in self.unchecked:
+                del self[word]
+        self.unchecked = []
 
 
 @cache
@@ -120,16 +128,6 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def portions(batch: pa.RecordBatch, size: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` whose rows' sizes add up to about PORTION_BYTES, one row at least."""
-    ends, start = np.cumsum(pc.fill_null(size, 0).to_numpy(zero_copy_only=False).astype(np.int64)), 0
-    while start < len(ends):
-        limit = PORTION_BYTES + (ends[start - 1] if start else 0)
-        stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def encoded(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` in place of the text, and ``ids_sha256`` over their little-endian bytes.
 
