@@ -12,6 +12,7 @@ from tripleframe.llm import token_files
 ODD_TEXTS = [
     None, "", " ", "\n", "word", " word", "word ", "a  b", "a \n b", "a\n\nb", "tab\tand\x0bmore", "don't we'll", "x y  z", "a　b c",
     "end<|endoftext|>start", "<|endoftext|> next", "a <|endoftext|> b", "\x1cfoo \x1c bar\x1f", "1234 ab12, (x)", "línea\nñandú ß", "日本 語\r\nx", "a\r\n b",
+    "it's 'tis rock'n'roll' x's'", "wow!!!??? ((nested)) <|end|>", "12345. 3.14 x2 2x ٣٤ ½ a<| b|>", "C++ $$$ été$$$ naïve-- ...", "a_b snake_ _x__ ____",
 ]
 
 

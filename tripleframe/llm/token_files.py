@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,10 +21,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripleframe.llm.storage import portions
 from tripleframe.session import read_table, work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -37,7 +40,9 @@ TEXTS_AT_ONCE = 500
 # White space as the tokenizer's split pattern has it.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNEVEN = re.compile(f"^$|^[{WHITE}]|[{WHITE}]$")
-MARKS = ".,;:!?"
+# Marks that form one unit where they end a word; the ids of short runs of them are kept.
+MARKS = string.punctuation
+KEPT_MARKS = 3
 
 
 def byte_characters() -> dict[int, int]:
@@ -47,6 +52,10 @@ def byte_characters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+# What byte-level vocabularies write for a space.
+SPACE = chr(byte_characters()[ord(" ")])
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
@@ -72,27 +81,33 @@ class WordEncoder:
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def letters(self, text: str) -> list[int]:
-        """The ids of letters, with the space before them if there is one, which are one unit to the tokenizer."""
+    def unit(self, text: str) -> list[int]:
+        """The ids of letters or of digits, with the space before them if there is one, which are one unit to the tokenizer."""
         known = self.places.get(text[1:]) if text[:1] == " " else None
         if known is not None and known < self.learnt:
             return self.ids[self.first[known] : self.first[known + 1]].tolist()
-        return [unit.id for unit in self.model.tokenize(text.encode().decode("latin-1").translate(self.characters))]
+        if text.isascii():
+            # Letters and digits stand for themselves.
+            spelt = text.replace(" ", SPACE)
+        else:
+            spelt = text.encode().decode("latin-1").translate(self.characters)
+        return [part.id for part in self.model.tokenize(spelt)]
 
     def piece(self, text: str) -> list[int] | None:
         """The ids of one word, with the space before it if there is one; None if white space begins or ends it.
 
-        Letters are one unit, and so are the marks after them; the tokenizer's own pattern splits the rest.
+        Letters are one unit, and so are digits and the marks after either; the tokenizer's own pattern
+        splits the rest.
         """
         bare = text[text[:1] == " " :]
-        if bare.isalpha():
-            return self.letters(text)
-        core = text.rstrip(MARKS)
-        if core[text[:1] == " " :].isalpha():
-            marks = text[len(core) :]
+        core = bare.rstrip(MARKS)
+        if core.isalpha() or (core.isascii() and core.isdigit()):
+            found, marks = self.unit(text[: len(text) - len(bare) + len(core)]), bare[len(core) :]
+            if len(marks) > KEPT_MARKS:
+                return found + self.whole(marks)
             if marks not in self.marks:
                 self.marks[marks] = self.whole(marks)
-            return self.letters(core) + self.marks[marks]
+            return found + self.marks[marks]
         return None if UNEVEN.search(bare) else self.whole(text)
 
     def place(self, word: str) -> int:
@@ -172,8 +187,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, total = encoder(rules.value), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in portions(batch, pc.binary_length(batch.column(len(others)))):
                 ids, lengths = own.encode([t or "" for t in part.column(len(others)).to_pylist()], end_id)
                 offsets = np.concatenate([[0], np.cumsum(lengths)])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
@@ -201,8 +215,8 @@ def encoded_bytes(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(rules.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                ids, lengths = own.encode([t or "" for t in batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist()], 0)
+            for part in portions(batch, pc.binary_length(batch.column(0))):
+                ids, lengths = own.encode([t or "" for t in part.column(0).to_pylist()], 0)
                 raw, ends = np.where(ids == end_id, free, ids).astype("<u2").tobytes(), (2 * np.cumsum(lengths)).tolist()
                 texts = [raw[e - 2 * n : e - 2] for e, n in zip(ends, lengths.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["ids"])
