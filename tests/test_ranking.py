@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, rows_of_spark
-from tripleframe.operators import degrees, pagerank, traversal
+from tripleframe.operators import degrees, numbering, pagerank, traversal
 from tripleframe.plans import ranking as rk
 from tripleframe.sources.triples import graph_nodes, read_triples
 
@@ -222,3 +222,32 @@ def test_betweenness_adds_up_to_inner_steps(spark, data_dir):
     steps = traversal.shortest_paths(t, sources).where("distance > 0").groupBy("graph").agg(F.sum(F.col("distance") - 1).alias("n"))
     found = traversal.betweenness(t, sources).groupBy("graph").agg(F.sum("betweenness").alias("n"))
     assert {r.graph: r.n for r in found.collect()} == pytest.approx({r.graph: r.n for r in steps.collect() if r.n})
+
+
+def test_path_counts_too_large_are_null(spark):
+    """Layers of twenty nodes, each linked to all of the next: 20 to the power of 30 shortest paths to each node of the last."""
+    layers = [[100 * i + j for j in range(20)] for i in range(1, 32)]
+    links = [(0, n) for n in layers[0]] + [(a, b) for one, two in zip(layers, layers[1:], strict=False) for a in one for b in two]
+    t = graph(spark, [*links, (layers[-1][0], 5000), (5000, 5001)])
+    source = spark.createDataFrame([("g", iri(0))], "graph string, source string")
+    (row,) = traversal.pack_paths(t, source).collect()
+    got = {x.node: (x.distance, x.n_paths) for x in row.targets}
+    assert len(got) == 622
+    for i, layer in enumerate(layers):
+        assert {got[iri(n)] for n in layer} == {(i + 1, 20**i if 20**i < 10**38 else None)}
+    assert got[iri(5000)] == (32, None) and got[iri(5001)] == (33, None)
+    shares = scores(traversal.betweenness(t, source), "betweenness")
+    assert shares[iri(5000)] == pytest.approx(1)
+    assert shares[iri(layers[0][3])] == pytest.approx((30 * 20 + 2) / 20)
+
+
+def test_nodes_with_one_number_are_numbered_again(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "BITS", 14)
+    t = graph(spark, [(i, i + 1) for i in range(300)]).unionByName(graph(spark, [(i, i + 1) for i in range(300)], "other"))
+    numbers = numbering.NodeNumbers(t)
+    assert numbers.shared
+    terms = numbers.terms().collect()
+    assert len(terms) == len({r.number for r in terms}) == 602
+    assert {(r.graph, r.node) for r in numbers.named(numbers.terms().select("graph", F.col("number").alias("node")), "node").collect()} == {
+        (r.graph, r.node) for r in terms
+    }
