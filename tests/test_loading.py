@@ -295,3 +295,32 @@ def test_folders_read_like_line_tables(spark, tmp_path):
     assert lines == {(name, i): line for name, text in texts.items() for i, line in enumerate(text.splitlines(), 1)}
     assert {r.subject for r in dropped} == {f"<http://one/s{i}>" for i in range(40)} | {"<http://two/s>"}
     assert [r._corrupt_record for r in kept] == ["p:s p:is 1 ."]
+
+
+def test_store_keeps_exact_names(spark, tmp_path):
+    base = spark.createDataFrame([("a", "<s>", "<p>", "<o>")], "graph string, subject string, predicate string, object string")
+    store = GraphStore(spark, str(tmp_path), base=base)
+    rows = spark.createDataFrame([(f"<{i}>", "<p>", "<o>") for i in range(3)], "subject string, predicate string, object string")
+    for n, name in enumerate(["", "A", "a/b=c", " a"]):
+        assert store.save(name, rows.limit(n % 3 + 1)).status == "done"
+    for mode in (None, "Overwrite", "replace"):
+        assert store.save("a", rows, mode).status == "failed"
+    again = GraphStore(spark, str(tmp_path), base=base)
+    assert {(r.graph, r.n_edges) for r in again.catalog().collect()} == {("", 1), ("A", 2), ("a/b=c", 3), (" a", 1), ("a", 1)}
+    again.publish("rank", again.current().selectExpr("graph", "subject as node", "1.0 as value"))
+    again.publish("rank", again.graph("").selectExpr("graph", "subject as node", "2.0 as value"))
+    scores = GraphStore(spark, str(tmp_path)).published("rank").groupBy("graph").agg({"value": "sum"}).collect()
+    assert {tuple(r) for r in scores} == {("", 2.0), ("A", 2.0), ("a/b=c", 3.0), (" a", 1.0), ("a", 1.0)}
+
+
+def test_a_load_that_dies_leaves_the_old_graph(spark, tmp_path, monkeypatch):
+    store = GraphStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([("<s>", "<p>", "<o>")], "subject string, predicate string, object string")
+    store.save("g", rows)
+    broken = rows.selectExpr("if(subject = '<s>', raise_error('lost'), subject) as subject", "predicate", "object")
+    monkeypatch.setattr(store, "_commit", lambda entries: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        store.save("g", rows.union(rows), "overwrite")
+    with pytest.raises(Exception, match="lost"):
+        store._write("triples", broken)
+    assert GraphStore(spark, str(tmp_path)).graph("g").count() == 1

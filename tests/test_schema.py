@@ -1,6 +1,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
+from tripleframe.operators import schema
 from tripleframe.operators.components import connected_components
 from tripleframe.plans import schema as sc
 from tripleframe.sources.triples import read_triples
@@ -74,3 +75,10 @@ def test_components_of_a_chain_and_a_loop(spark):
     assert {(r.component, r.n_nodes) for r in rows if r.graph == "g"} == {("<n000>", 101)}
     assert sorted((r.node, r.component, r.n_nodes) for r in rows if r.graph == "h") == [(x, x, 1) for x in ("<C>", "<n000>", "<n001>")]
     assert connected_components(t.limit(0)).collect() == []
+
+
+def test_untyped_nodes_lists_only_predicates_with_dropped_triples(spark):
+    kind = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
+    rows = [("a", kind, "C"), ("b", kind, "C"), ("C", kind, "C"), ("a", "knows", "b"), ("a", "likes", "b"), ("a", "likes", "x"), ("x", "says", '"hi"')]
+    t = spark.createDataFrame([("g", *r) for r in rows], "graph string, subject string, predicate string, object string")
+    assert {tuple(r) for r in schema.untyped_nodes(t).collect()} == {("g", "likes", 2, 1, 0, 1, 0), ("g", "says", 1, 1, 1, 0, 1)}

@@ -123,7 +123,7 @@ SELECT t.graph, t.predicate, count(*) AS n_triples,
        count(*) FILTER (o.node IS NULL AND starts_with(t.object, '"')) AS literal_object
 FROM t LEFT JOIN typed s ON s.graph = t.graph AND s.node = t.subject
        LEFT JOIN typed o ON o.graph = t.graph AND o.node = t.object
-GROUP BY ALL
+GROUP BY ALL HAVING n_dropped > 0
 """
 
 
