@@ -1,8 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from tripleframe.operators import paths
 from tripleframe.plans import answers as an
 
 CASES = [
@@ -47,7 +49,6 @@ def test_connection_counts_match_listed_paths(spark, data_dir, folder):
 
 
 def test_patterns_on_small_file(spark):
-    from pyspark.sql import functions as F
 
     from tests.test_loading import F4_TURTLE, lines_df
     from tripleframe.sources import turtle
@@ -74,3 +75,27 @@ def test_shared_midpoint_does_not_multiply_requests(spark):
     assert sum(half.count() for half in an.paths.half_paths(edges, "FBF", an.F.lit(True))) == n
     found = {tuple(r.nodes) for r in an.paths.pattern_paths(edges, 11).collect()}
     assert found == {(f"<s{i}>", "<C>", f"<x{i}>", f"<e{i}>") for i in range(n)}
+
+
+def test_first_paths_of_many_parallel_triples(spark):
+    """S and E are linked to two midpoints by a thousand predicates each: two million paths, of which thirty are asked for."""
+    links = [(n, f"<p{i:04}>", m) for i in range(1000) for n, m in [("<S>", "<m1>"), ("<m1>", "<E>"), ("<S>", "<m2>"), ("<m2>", "<E>")]]
+    links += [("<S>", "<p0000>", "<m1>"), ("<m1>", "<q>", "<m2>"), ("<m1>", "<q>", "<m2>")]
+    t = spark.createDataFrame([("g", *x) for x in links], "graph string, subject string, predicate string, object string")
+    kind = "request_id int, graph string, start string, end string, preds array<string>, mode string, patterns array<int>"
+    few = [f"<p{i:04}>" for i in range(2)]
+    requests = [(1, "g", "<S>", "<E>", [], None, [4]), (2, "g", "<S>", "<E>", [*few, "<q>"], None, [4, 7]), (3, "g", "<S>", "<E>", [], None, [7])]
+
+    def kept(predicate):
+        return an.predicate_kept(F.col("preds"), F.col("mode"), predicate)
+
+    found = paths.first_paths(t, spark.createDataFrame(requests, kind), ["request_id"], kept, 30).orderBy("request_id", "rank").collect()
+    got = {n: [(r.pattern, r.nodes[1:-1], r.predicates) for r in found if r.request_id == n] for n in (1, 2, 3)}
+    second = [f"<p{i:04}>" for i in range(1000)]
+    # The first predicate leads from S to m1 twice.
+    assert got[1] == [(4, ["<m1>"], ["<p0000>", second[i // 2]]) for i in range(30)]
+    twice = ["<p0000>", "<p0000>", "<p0001>"]
+    plain = [(4, [m], [a, b]) for m, firsts in (("<m1>", twice), ("<m2>", few)) for a, b in sorted((a, b) for a in firsts for b in few)]
+    longer = sorted([a, "<q>", b] for a in twice for b in few for _ in range(2))
+    assert got[2] == plain + [(7, ["<m1>", "<m2>"], p) for p in longer]
+    assert got[3] == [(7, ["<m1>", "<m2>"], ["<p0000>", "<q>", second[i // 4]]) for i in range(30)]

@@ -22,10 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from copy import copy
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleframe.operators.stats import top_by
 from tripleframe.session import broadcast_if_small, cut_lineage
 
 # Pattern numbers and their direction strings, shortest first.
@@ -41,9 +43,12 @@ PredicateTest = Callable[[Column], Column]
 
 
 class EndpointEdges:
-    """The triples touching each binding's start and end, checkpointed once and shared by all patterns."""
+    """The triples touching each binding's start and end, checkpointed once and shared by all patterns.
 
-    def __init__(self, t: DataFrame, bindings: DataFrame, keys: list[str], allowed: PredicateTest | None = None):
+    Without ``parallel``, each neighbour is there once, with an empty predicate, however many triples lead to it.
+    """
+
+    def __init__(self, t: DataFrame, bindings: DataFrame, keys: list[str], allowed: PredicateTest | None = None, parallel: bool = True):
         self.keys = keys
         # Join columns: the keys plus the graph, which every key determines.
         self.key_cols = keys + ([] if "graph" in keys else ["graph"])
@@ -58,6 +63,8 @@ class EndpointEdges:
             ).join(seeds, ["graph", end])
             if allowed is not None:
                 edges = edges.filter(allowed(F.col("predicate")))
+            if not parallel:
+                edges = edges.withColumn("predicate", F.lit("")).dropDuplicates([*keys, "nbr"])
             return cut_lineage(edges.select(*carry, "nbr", "predicate"))
 
         self.touching = {
@@ -190,18 +197,53 @@ def pattern_counts(edges: EndpointEdges, pattern: int) -> DataFrame:
     return found.withColumn("pattern", F.lit(pattern))
 
 
+def _stored_hops(paths: DataFrame, *others: str) -> DataFrame:
+    """``(others..., i, subject, object)``: the ends of each hop of the paths as its triple has them."""
+    directions = F.element_at(F.array(*[F.lit(PATTERNS[n]) for n in sorted(PATTERNS)]), F.col("pattern"))
+    hops = paths.select("*", directions.alias("dirs"), F.explode(F.sequence(F.lit(0), F.size("nodes") - 2)).alias("i"))
+    here, there = F.get(F.col("nodes"), F.col("i")), F.get(F.col("nodes"), F.col("i") + 1)
+    forward = F.col("dirs").substr(F.col("i") + 1, F.lit(1)) == "F"
+    return hops.select(*others, "i", F.when(forward, here).otherwise(there).alias("subject"), F.when(forward, there).otherwise(here).alias("object"))
+
+
+def first_paths(t: DataFrame, bindings: DataFrame, keys: list[str], allowed: PredicateTest, limit: int, chosen: str = "patterns") -> DataFrame:
+    """``(keys..., rank, pattern, hops, nodes, predicates)``: the first ``limit`` paths of each binding.
+
+    Paths are ordered by pattern, nodes and predicates, and ``chosen`` is the binding column that lists the
+    patterns to follow. As every sequence of nodes has a path at least, the first paths are found among the
+    first ``limit`` sequences. Only for those are predicates looked up, at most ``limit`` for each hop, so many
+    parallel triples never multiply. Three-hop patterns only run for bindings that the shorter ones left
+    below ``limit`` sequences.
+    """
+    bindings = cut_lineage(bindings)
+    edges = EndpointEdges(t, bindings, keys, allowed, parallel=False)
+    keys = edges.key_cols
+
+    def sequences(edges: EndpointEdges, hops: list[int]) -> DataFrame:
+        found = [pattern_paths(edges, n, F.array_contains(chosen, F.lit(n))) for n, dirs in PATTERNS.items() if len(dirs) in hops]
+        return reduce(DataFrame.unionByName, found).select(*keys, "pattern", "nodes").distinct()
+
+    order = [F.asc("pattern"), F.asc("nodes")]
+    short = cut_lineage(top_by(sequences(edges, [1, 2]), keys, order, limit).drop("rank"))
+    full = short.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= limit)
+    pending = bindings.select(*keys).join(full, keys, "left_anti")
+    both = short.unionByName(sequences(edges.narrowed(pending.select(*edges.keys)), [3]))
+    found = cut_lineage(top_by(both, keys, order, limit).drop("rank"))
+
+    others = [c for c in bindings.columns if c not in ("start", "end", *keys)]
+    hops = _stored_hops(found, *keys, "pattern", "nodes").join(bindings.select(*keys, *others), keys)
+    triples = edges.t.join(broadcast_if_small(hops), ["graph", "subject", "object"]).filter(allowed(F.col("predicate")))
+    hop = [*keys, "pattern", "nodes", "i"]
+    listed = top_by(triples.select(*hop, "predicate"), hop, [F.asc("predicate")], limit).groupBy(*hop).agg(F.collect_list("predicate").alias("p"))
+    steps = listed.groupBy(*keys, "pattern", "nodes").agg(F.array_sort(F.collect_list(F.struct("i", "p"))).alias("steps"))
+    # Hop by hop, the first combinations of predicates so far.
+    combined = F.expr(f"""aggregate(steps.p, cast(array(array()) as array<array<string>>), (begun, p) ->
+        slice(array_sort(flatten(transform(begun, b -> transform(p, x -> concat(b, array(x)))))), 1, {int(limit)}))""")
+    rows = steps.select(*keys, "pattern", (F.size("nodes") - 1).alias("hops"), "nodes", F.explode(combined).alias("predicates"))
+    return top_by(rows, keys, [*order, F.asc("predicates")], limit)
+
+
 def connection_edges(paths: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct stored triples used by the paths, per key: ``(keys..., subject, predicate, object)``."""
-    directions = F.element_at(
-        F.array(*[F.lit(PATTERNS[n]) for n in sorted(PATTERNS)]), F.col("pattern")
-    )
-    hops = paths.select(*keys, "nodes", directions.alias("dirs"), F.posexplode("predicates").alias("i", "predicate"))
-    here = F.get(F.col("nodes"), F.col("i"))
-    there = F.get(F.col("nodes"), F.col("i") + 1)
-    forward = F.col("dirs").substr(F.col("i") + 1, F.lit(1)) == "F"
-    return hops.select(
-        *keys,
-        F.when(forward, here).otherwise(there).alias("subject"),
-        "predicate",
-        F.when(forward, there).otherwise(here).alias("object"),
-    ).distinct()
+    hops = _stored_hops(paths, *keys, "predicates")
+    return hops.select(*keys, "subject", F.get(F.col("predicates"), F.col("i")).alias("predicate"), "object").distinct()

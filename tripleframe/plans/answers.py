@@ -7,14 +7,11 @@ no triples and so gets no rows. Parameters are used exactly as logged.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleframe.operators import degrees, paths, schema, search
 from tripleframe.operators.pagerank import pagerank
-from tripleframe.operators.stats import top_by
 from tripleframe.plans import ranking
 from tripleframe.plans.schema import CLASS_EDGE_COUNTS_SQL, COLLAPSED_SCHEMA_SQL, set_name_sql
 from tripleframe.plans.sql import label_sql
@@ -181,8 +178,7 @@ def find_connections_of(t: DataFrame, log: DataFrame, limit: int = MAX_PATHS) ->
     """``(request_id, rank, pattern, hops, nodes, predicates)``: the first ``limit`` paths per request.
 
     Paths follow each request's chosen patterns under its predicate filter and are ordered by
-    pattern, nodes and predicates. Three-hop patterns only run for requests that the shorter
-    patterns left below ``limit`` paths, since longer paths always sort after shorter ones.
+    pattern, nodes and predicates.
     """
     req = _connection_requests(log).filter(
         F.col("start").isNotNull() & F.col("end").isNotNull() & (F.size("patterns") > 0)
@@ -192,20 +188,8 @@ def find_connections_of(t: DataFrame, log: DataFrame, limit: int = MAX_PATHS) ->
         return predicate_kept(F.col("preds"), F.col("mode"), p)
 
     bindings = req.select("request_id", "graph", "start", "end", "preds", "mode", "patterns")
-    edges = paths.EndpointEdges(t, bindings, ["request_id"], allowed)
-
-    def run(edges: paths.EndpointEdges, hops: list[int]) -> DataFrame:
-        found = [paths.pattern_paths(edges, n, F.array_contains("patterns", F.lit(n))) for n, d in paths.PATTERNS.items() if len(d) in hops]
-        return reduce(DataFrame.unionByName, found)
-
-    order = [F.asc("pattern"), F.asc("nodes"), F.asc("predicates")]
-    short = cut_lineage(top_by(run(edges, [1, 2]), ["request_id"], order, limit))
-    full = short.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= limit)
-    pending = bindings.select("request_id").join(full, "request_id", "left_anti")
-    both = short.drop("rank").unionByName(run(edges.narrowed(pending), [3]))
-    return top_by(both, ["request_id"], order, limit).select(
-        "request_id", F.col("rank").cast("int").alias("rank"), *paths.PATH_COLUMNS
-    )
+    found = paths.first_paths(t, bindings, ["request_id"], allowed, limit)
+    return found.select("request_id", F.col("rank").cast("int").alias("rank"), *paths.PATH_COLUMNS)
 
 
 def find_connections(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
