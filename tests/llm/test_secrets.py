@@ -43,9 +43,13 @@ def test_findings_equal_plain_patterns(docs, tmp_path):
     ledger = f"{tmp_path}/ledger"
     secrets.create_ledger(docs.sparkSession, ledger)
     secrets.scan_unseen(docs, ledger)
-    rows = secrets.findings(docs.withColumn("blob", F.lit("mine")).drop("blob"), ledger).collect()
+    # As if a second run had scanned the same contents at the same time.
+    docs.sparkSession.read.parquet(ledger).write.parquet(f"{tmp_path}/copy")
+    docs.sparkSession.read.parquet(f"{tmp_path}/copy").write.mode("append").parquet(ledger)
+    rows = secrets.findings(docs.withColumn("blob", F.lit("mine")), ledger).collect()
     assert len(rows) == docs.count()
     for row in rows:
+        assert row.blob == "mine"
         assert listed(row.secrets) == slow_spans(row.text), row.text
 
 

@@ -58,3 +58,12 @@ def test_deep_folders_and_domains_meet_their_entries(spark):
         entries = spark.createDataFrame([("p", name, START, True) for name in listed], "list string, name string, at timestamp, added boolean")
         got = {r.capture_id: r.matches for r in url_filters.judged(captures, entries).collect()}
         assert got == {1: sorted(f"p:{x}" for x in listed), 2: sorted(f"p:{x}" for x in listed if "/" not in x)}
+
+
+def test_entries_are_spelt_as_people_write_them(spark):
+    spellings = {"www.evil.test": "evil.test", "Evil.test": "evil.test", "*.evil.test": "evil.test", "https://evil.test/": "evil.test"}
+    spellings |= {"evil.test/a/": "evil.test/a", "http://www.EVIL.test:80/a?x": "evil.test/a", "evil.test/b": None, "": None, "/": None}
+    captures = spark.createDataFrame([(1, "http://www.evil.test/a", START), (2, "http://evil.test/a/", START)], "page_id long, url string, fetched_at timestamp")
+    entries = [(f"p{i}", name, START, True) for i, name in enumerate(spellings)]
+    rows = url_filters.judged(captures, spark.createDataFrame(entries, "list string, name string, at timestamp, added boolean")).collect()
+    assert [r.matches for r in rows] == [[f"p{i}:{name}" for i, name in enumerate(spellings.values()) if name]] * 2

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleframe.llm.storage import with_own_names
 from tripleframe.session import read_table, work_dir
 
 
@@ -79,11 +80,17 @@ def scan_unseen(docs: DataFrame, ledger: str, path: str = "doc_id", text: str =
 
 
 def findings(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``secrets``: what the ledger has for its content, in order of start and kind."""
+    """``docs`` with ``secrets``: what the ledger has for its content, in order of start and kind.
+
+    A column of ``docs`` that is named ``secrets`` is replaced. Runs that overlapped may have entered a
+    content twice; that changes nothing.
+    """
     entries = docs.sparkSession.read.parquet(ledger).where((F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0))
-    addressed = docs.withColumn("blob", F.sha2(text, 256))
-    found = addressed.join(entries.select("blob", F.sort_array("spans").alias("secrets")), "blob", "left")
-    return found.withColumn("secrets", F.coalesce("secrets", F.array().cast(SPANS))).drop("blob")
+    entries = entries.dropDuplicates(["blob"]).select("blob", F.sort_array("spans").alias("secrets"))
+    renamed, own = with_own_names(docs)
+    found = renamed.withColumn("blob", F.sha2(own[text], 256)).join(entries, "blob", "left")
+    kept = [F.col(own[c]).alias(c) for c in docs.columns if c != "secrets"]
+    return found.select(*kept, F.coalesce("secrets", F.array().cast(SPANS)).alias("secrets"))
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

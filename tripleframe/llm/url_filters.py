@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripleframe.session import checkpoint_measured
+
 
 def url_names(url: Column, most_parts: int | None = None) -> Column:
     """All names an entry could block a URL by: its host, domains above it, and prefixes host/folder/...
@@ -32,6 +34,17 @@ def url_names(url: Column, most_parts: int | None = None) -> Column:
     return F.when((host == "") | url.isNull(), nothing).otherwise(F.concat(domains, F.when(count > 0, prefixes).otherwise(nothing)))
 
 
+def listed_name(entry: Column) -> Column:
+    """The name among those of :func:`url_names` that a list entry stands for; null if it has no host.
+
+    Entries are hosts, folders or whole URLs, spelt like URLs: ``www.Evil.com``, ``*.evil.com`` and
+    ``http://evil.com/`` all stand for ``evil.com``.
+    """
+    bare = F.regexp_replace(F.trim(entry), r"^\*?\.", "")
+    names = url_names(F.when(bare.contains("//"), bare).otherwise(F.concat(F.lit("//"), bare)))
+    return F.get(names, F.size(names) - 1)
+
+
 def intervals(entries: DataFrame) -> DataFrame:
     """When each entry holds: (list, name, valid_from, valid_to), the end exclusive, or null if it still holds.
 
@@ -50,11 +63,16 @@ def judged(captures: DataFrame, entries: DataFrame, capture_id: str = "page_id",
 
     A capture without a URL, host or time matches nothing. Repeated rows stay repeated.
     """
+    entries = entries.withColumn("name", listed_name(F.col("name")))
     held = intervals(entries)
     # No entry has more labels or folders than this, so longer names of a URL, of which there can be thousands, meet none.
     most_parts = entries.where("name is not null").agg(F.max(F.size(F.split("name", "[./]")))).first()[0] or 1
     own = captures.select(F.col(capture_id).alias("capture_id"), F.col(url).alias("url"), F.col(fetched_at).alias("fetched_at"))
     asked = own.where("fetched_at is not null").distinct().select("*", F.explode(F.array_distinct(url_names(F.col("url"), most_parts))).alias("name"), F.trunc("fetched_at", "month").alias("month"))
+    # Names like "com" come from every capture; those that no list has stay out of the join.
+    listed, _, small = checkpoint_measured(held.select("name").distinct())
+    if small:
+        asked = asked.join(F.broadcast(listed), "name", "left_semi")
     # An interval without an end lasts until the last capture.
     until = F.lit(captures.agg(F.max(fetched_at)).first()[0]).cast("timestamp")
     closed = held.withColumn("last", F.least(F.coalesce("valid_to", until), until)).where("valid_from <= last")
