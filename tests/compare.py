@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("triples", "nt_lines", "ttl_lines", "load_requests", "api_requests")
+TABLES = ("triples", "nt_lines", "ttl_lines", "load_requests", "api_requests", "vocabulary", "shapes")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -99,3 +99,21 @@ def hash_suffix(term: Column | str) -> Column:
 def strip_quote_marks(term: Column | str) -> Column:
     """Delete double quotes, apostrophes, backticks and acute accents from a term."""
     return F.translate(_col(term), "\"'`´", "")
+
+
+def unescaped(text: Column | str) -> Column:
+    r"""A literal's text with its escapes decoded: ``\n``, ``\"``, ``\u00E9``, ``\U0001F600`` and so on.
+
+    An escape that stands for no character is left out.
+    """
+    t = _col(text)
+    pieces = F.regexp_extract_all(t, F.lit(r"(?s)\\U[0-9A-Fa-f]{8}|\\u[0-9A-Fa-f]{4}|\\.|[^\\]+"), F.lit(0))
+
+    def decoded(piece: Column) -> Column:
+        code = F.lpad(F.substring(piece, 3, 8), 8, "0")
+        number = F.conv(code, 16, 10).cast("long")
+        character = F.when((number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF), F.decode(F.unhex(code), "UTF-32")).otherwise("")
+        control = F.translate(F.substring(piece, 2, 1), "tbnrf", "\t\b\n\r\f")
+        return F.when(piece.rlike(r"^\\[uU][0-9A-Fa-f]{4}"), character).when(piece.startswith("\\"), control).otherwise(piece)
+
+    return F.when(t.contains("\\"), F.array_join(F.transform(pieces, decoded), "")).otherwise(t)
