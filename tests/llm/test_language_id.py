@@ -86,7 +86,8 @@ def test_unlabelled_texts_in_another_language_of_the_same_letters_go(spark, labe
     monkeypatch.setitem(SYLLABLES, "other", ["kan", "rito", "ten", "ir"])
     known = [(1000 + i, made_up_text(lang, rng, 60), None) for i, lang in enumerate(["aa", "bb", "cc"] * 10)]
     short = [(2000, "Kari.", None), (2001, "toen ri", None)]
-    others = [(3000 + i, made_up_text("other", rng, 60), None) for i in range(30)]
+    # The shorter ones have about 40 bytes: a text is judged by the same measure whatever its length.
+    others = [(3000 + i, made_up_text("other", rng, 60 if i % 2 else 8), None) for i in range(30)]
     docs = labelled.union(spark.createDataFrame(known + short + others, labelled.schema))
     kept = {r.doc_id for r in language_id.in_known_languages(docs).collect()}
     assert kept == {r.doc_id for r in labelled.collect()} | {r[0] for r in known + short}

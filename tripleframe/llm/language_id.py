@@ -33,8 +33,9 @@ MOST_BITS_PER_BYTE = 8.0
 # Other languages in the same letters take about 5 to 7 bits a byte, and unseen texts of known languages 2 to 3. The
 # limit between them is so many times what all but one in a hundred unseen texts of a language need.
 UNSEEN_MARGIN = 1.5
-# Numbers, keys and addresses cost as much as plain bytes in any language; a text may have so many bytes of them.
-FREE_BYTES = 96
+# A text is in another language once it needs so many bits more than that limit allows, whatever its length: as many as
+# four bytes that the model has never seen.
+BITS_OF_EVIDENCE = 32
 # Texts are scored in portions of about this many bytes.
 PORTION_BYTES = 256 << 10
 START = b"\n" * ORDER
@@ -254,9 +255,9 @@ def in_known_languages(docs: DataFrame, text: str = "text", language: str = "lan
     """The documents, with all their columns, whose text is in one of the languages that ``language`` labels.
 
     Texts without letters go, and so do those that no language's model codes in fewer than
-    MOST_BITS_PER_BYTE bits a byte. A text without a label also goes if, FREE_BYTES of it aside, it needs
-    more bits than unseen texts of the likeliest language do. Without any label nothing can be told
-    apart, and all documents stay.
+    MOST_BITS_PER_BYTE bits a byte. A text without a label also goes if it needs BITS_OF_EVIDENCE more bits
+    than unseen texts of its size in the likeliest language do; a text of a word or two may be too short to
+    tell. Without any label nothing can be told apart, and all documents stay.
     """
     model = fit(docs, text, language)
     if not model.languages:
@@ -270,7 +271,5 @@ def in_known_languages(docs: DataFrame, text: str = "text", language: str = "lan
         most = F.lit(MOST_BITS_PER_BYTE)
         for name, bits in unseen_limits(docs, text, language).items():
             most = F.when(F.col("lang_pred") == name, F.lit(bits)).otherwise(most)
-        size = F.octet_length(names[text])
-        free = F.least(size, F.lit(FREE_BYTES))
-        fits &= ~unlabelled | (F.col("bits_per_byte") * size <= most * (size - free) + MOST_BITS_PER_BYTE * free)
+        fits &= ~unlabelled | ((F.col("bits_per_byte") - most) * F.octet_length(names[text]) <= BITS_OF_EVIDENCE)
     return restored(scored.where(fits), docs)
