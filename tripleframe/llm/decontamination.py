@@ -10,7 +10,7 @@ Many positions of a batch advance together, each over its own stretch of text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ WINDOW_WORDS = 13
 # A document is contaminated when at least one in this many of its words lies in a test string.
 WORDS_PER_HIT = 20
 # Test items are searched for in blocks of this many bytes of text, one pass over the documents each.
-ITEM_BLOCK_BYTES = 32 << 20
+ITEM_BLOCK_BYTES = 16 << 20
 # Texts are searched in portions of about this many bytes, so that long ones need little memory.
 PORTION_BYTES = 8 << 20
 STRETCH = 2048
@@ -53,40 +53,41 @@ def spaced_words(texts: pa.Array) -> np.ndarray:
     return out[keep]
 
 
-def item_windows(text: str | None, window_words: int) -> list[bytes]:
-    """The distinct test strings of one item, each with a space before and after it."""
-    words = spaced_words(pa.array([text], pa.string())).tobytes().split()
-    if not words:
-        return []
-    runs = range(max(1, len(words) - window_words + 1))
-    return list(dict.fromkeys(b" " + b" ".join(words[i : i + window_words]) + b" " for i in runs))
+def same_runs(words: np.ndarray, width: int) -> np.ndarray:
+    """For each position a number that equal runs of ``width`` words share; runs are joined from shorter ones."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        pairs = words[:-step].astype(np.int64) * (int(words.max(initial=0)) + 1) + words[step:]
+        words, done = np.unique(pairs, return_inverse=True)[1], done + step
+    return words
 
 
 @dataclass
 class ShiftTable:
-    """Wu-Manber tables for test strings that are at least ``least`` bytes long."""
+    """Wu-Manber tables for test strings that are at least ``least`` bytes long; ``strings`` has their numbers."""
 
     least: int
     block: int
     bits: int
     shifts: np.ndarray
     suffixes: np.ndarray
-    strings: list[tuple[bytes, int]]
+    strings: np.ndarray
 
     @classmethod
-    def of(cls, strings: list[tuple[bytes, int]]) -> ShiftTable:
-        least = min(len(s) for s, _ in strings)
+    def of(cls, text: np.ndarray, starts: np.ndarray, least: int, numbers: np.ndarray) -> ShiftTable:
+        """A table for the strings that begin at ``starts`` in ``text``."""
+        least = min(least, 255)  # shifts are kept in one byte each
         block = min(8, least)
         reach = least - block
-        bits = min(24, max(12, (len(strings) * (reach + 1) * 8).bit_length()))
-        table = cls(least, block, bits, np.full(1 << bits, reach + 1, np.int64), np.empty(0), [])
-        firsts = np.frombuffer(b"".join(s[:least] for s, _ in strings) + bytes(8), np.uint8)
-        starts = np.arange(len(strings)) * least
+        bits = min(24, max(12, (len(starts) * (reach + 1) * 8).bit_length()))
+        table = cls(least, block, bits, np.full(1 << bits, reach + 1, np.uint8), np.empty(0), np.empty(0))
         for at in range(reach + 1):
-            np.minimum.at(table.shifts, table.hashed(firsts, starts + at), reach - at)
-        suffixes = table.hashed(firsts, starts + reach)
+            # Later blocks have smaller shifts, so the last one written is the least.
+            table.shifts[table.hashed(text, starts + at)] = reach - at
+        suffixes = table.hashed(text, starts + reach).astype(np.int32)
         order = np.argsort(suffixes, kind="stable")
-        table.suffixes, table.strings = suffixes[order], [strings[i] for i in order]
+        table.suffixes, table.strings = suffixes[order], numbers[order].astype(np.int32)
         return table
 
     def hashed(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -95,7 +96,7 @@ class ShiftTable:
         words = words << np.uint64(64 - 8 * self.block)
         return ((words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
-    def occurrences(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
+    def occurrences(self, text: np.ndarray, items: ItemStrings) -> Iterator[tuple[int, int]]:
         """(position, string's number) of every occurrence of a test string in ``text``."""
         size, reach = len(text) - 8, self.least - self.block
         at = np.arange(0, size, STRETCH) + reach
@@ -108,37 +109,71 @@ class ShiftTable:
             if not len(at):
                 return
             hashes = self.hashed(text, at)
-            shift = self.shifts[hashes]
+            shift = self.shifts[hashes].astype(np.int64)
             found = np.flatnonzero(shift == 0)
             if len(found):
                 low = np.searchsorted(self.suffixes, hashes[found], "left").tolist()
                 high = np.searchsorted(self.suffixes, hashes[found], "right").tolist()
                 for start, a, b in zip((at[found] - reach).tolist(), low, high, strict=True):
-                    for string, number in self.strings[a:b]:
-                        if raw.startswith(string, start):
+                    for number in self.strings[a:b].tolist():
+                        if raw.startswith(items.text[items.starts[number] : items.ends[number]], start):
                             yield start, number
             at = at + np.maximum(shift, 1)
 
 
 @dataclass
 class ItemStrings:
-    """All test strings of a block of items, in tables by length, so that short ones slow no others down."""
+    """All test strings of a block of items, in tables by length, so that short ones slow no others down.
 
-    tables: list[ShiftTable]
+    A test string is a stretch of the items' own text, from the space before it to the space after it; of
+    equal ones the first is kept. String n occurs in the items ``owners[owned[n] : owned[n + 1]]``.
+    """
+
+    text: bytes
+    starts: np.ndarray
+    ends: np.ndarray
     lengths: np.ndarray
-    items: list[list[str]]
+    owners: np.ndarray
+    owned: np.ndarray
+    names: list[str | None]
+    tables: list[ShiftTable]
 
     @classmethod
-    def of(cls, items: Iterable[tuple[str | None, str | None]], window_words: int) -> ItemStrings:
-        owners: dict[bytes, dict[str, None]] = {}
-        for name, text in items:
-            for string in item_windows(text, window_words):
-                owners.setdefault(string, {}).update({} if name is None else {name: None})
-        by_size: dict[int, list[tuple[bytes, int]]] = {}
-        for number, string in enumerate(owners):
-            by_size.setdefault(min(6, len(string).bit_length()), []).append((string, number))
-        lengths = np.array([s.count(b" ") - 1 for s in owners], np.int64)
-        return cls([ShiftTable.of(strings) for strings in by_size.values()], lengths, [list(o) for o in owners.values()])
+    def of(cls, items: list[tuple[str | None, str | None]], window_words: int) -> ItemStrings:
+        items = items or [(None, None)]
+        text = spaced_words(pa.array([text for _, text in items], pa.large_string()))
+        spaces, ends = np.flatnonzero(text == SPACE), np.flatnonzero(text == END)
+        until = np.searchsorted(spaces, ends)
+        begin = np.concatenate([[0], until[:-1]])
+        n_words = until - begin - 1
+
+        def numbered(bounds: np.ndarray) -> np.ndarray:
+            """A number for each stretch between neighbouring bounds; equal stretches share it."""
+            buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(text)]
+            stretches = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+            return stretches.dictionary_encode().indices.to_numpy()
+
+        runs = same_runs(numbered(np.append(spaces, len(text))), window_words)
+        # Each item has one test string for every run of words, or one in all if it is shorter.
+        n_strings = np.where(n_words > 0, np.maximum(n_words - window_words + 1, 1), 0)
+        item = np.repeat(np.arange(len(items)), n_strings)
+        first = begin[item] + np.arange(len(item)) - np.repeat(np.cumsum(n_strings) - n_strings, n_strings)
+        short = n_words[item] < window_words
+        key = np.empty(len(item), np.int64)
+        key[~short] = runs[first[~short]]
+        key[short] = -1 - numbered(np.append(0, ends + 1))[item[short]]
+        _, kept, number = np.unique(key, return_index=True, return_inverse=True)
+        pairs = np.unique(number * len(items) + item)
+        owned = np.searchsorted(pairs, np.arange(len(kept) + 1) * len(items))
+        lengths = np.minimum(n_words[item[kept]], window_words)
+        starts, stops = spaces[first[kept]], spaces[first[kept] + lengths] + 1
+        kinds = np.searchsorted([4, 8, 16, 32], stops - starts, "right")
+        padded, tables = np.append(text, np.zeros(8, np.uint8)), []
+        for kind in np.unique(kinds):
+            own = np.flatnonzero(kinds == kind)
+            tables.append(ShiftTable.of(padded, starts[own], int((stops - starts)[own].min()), own))
+        owners = (pairs % len(items)).astype(np.int32)
+        return cls(text.tobytes(), starts.astype(np.int32), stops.astype(np.int32), lengths.astype(np.int32), owners, owned.astype(np.int32), [name for name, _ in items], tables)
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, list[list[dict[str, int]]], list[list[str]]]:
         """For each text its number of words, the runs of words inside test strings, and the items hit."""
@@ -147,7 +182,7 @@ class ItemStrings:
         spaces, ends = np.flatnonzero(words == SPACE), np.flatnonzero(words == END)
         until = np.searchsorted(spaces, ends)  # a text has one space more than words
         begin = np.concatenate([[0], until[:-1]])
-        hits = [hit for table in self.tables for hit in table.occurrences(text)]
+        hits = [hit for table in self.tables for hit in table.occurrences(text, self)]
         spans: list[list[dict[str, int]]] = [[] for _ in range(len(texts))]
         items: list[list[str]] = [[] for _ in range(len(texts))]
         if hits:
@@ -162,7 +197,7 @@ class ItemStrings:
                 d = int(np.searchsorted(until, a, "right"))
                 spans[d].append({"first": a - int(begin[d]), "last": b - 1 - int(begin[d])})
             for d, n in np.unique(np.stack([doc, number]), axis=1).T.tolist():
-                items[d] += self.items[n]
+                items[d] += [self.names[i] for i in self.owners[self.owned[n] : self.owned[n + 1]] if self.names[i] is not None]
         return until - begin - 1, spans, [sorted(set(x)) for x in items]
 
 
@@ -180,12 +215,12 @@ def portions(texts: pa.Array) -> Iterator[pa.Array]:
 def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, str | None]]]:
     """The items in blocks of at most ITEM_BLOCK_BYTES of text, or one item."""
     block, size = [], 0
-    for row in items.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
-        if block and size + len(row[1] or "") > ITEM_BLOCK_BYTES:
+    for name, words, n_bytes in items.select(F.col(item_id).cast("string"), text, F.coalesce(F.octet_length(text), F.lit(0))).toLocalIterator():
+        if block and size + n_bytes > ITEM_BLOCK_BYTES:
             yield block
             block, size = [], 0
-        block.append((row[0], row[1]))
-        size += len(row[1] or "")
+        block.append((name, words))
+        size += n_bytes
     yield block
 
 
