@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -53,6 +54,17 @@ def test_findings_equal_plain_patterns(docs, tmp_path):
         assert listed(row.secrets) == slow_spans(row.text), row.text
 
 
+def test_documents_list_and_count_their_secrets_by_kind(docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for row in docs.collect():
+        spans = slow_spans(row.text)
+        counts = [sum(s.startswith(f"{kind}:") for s in spans.split(",")) for kind in BASE]
+        expected.append((row.doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
+    got = secrets.document_secrets(docs.sparkSession, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
 def test_only_unseen_contents_are_scanned(docs, tmp_path, monkeypatch):
     spark, ledger = docs.sparkSession, f"{tmp_path}/ledger"
     secrets.create_ledger(spark, ledger)

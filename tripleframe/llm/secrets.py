@@ -101,5 +101,6 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     scan_unseen(docs, ledger)
     kinds = F.array(*(F.lit(r.kind) for r in RULES))
     listed = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
-    count = [F.size(F.filter("secrets", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(RULES)]
+    found = F.transform("secrets", lambda s: s["kind"])
+    count = [(F.size(found) - F.size(F.array_remove(found, i))).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(RULES)]
     return findings(docs, ledger).select("doc_id", *count, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
