@@ -80,14 +80,16 @@ def count_stream(
     out: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep ``out/counts`` equal to the per-predicate count of valid lines of all arrived files.
 
     The running counts are Structured Streaming aggregation state (one row per predicate, kept in
-    the checkpoint); each batch rewrites the whole small counts table.
+    the checkpoint); each batch rewrites the whole small counts table. A batch writes all of the state's
+    partitions, so a folder with many files is counted sooner with more ``files_per_batch``.
     """
     counts = (
-        _parsed(dump_line_stream(spark, landing))
+        _parsed(dump_line_stream(spark, landing, files_per_batch))
         .filter(F.col("status") == "valid")
         .groupBy("predicate")
         .agg(F.count(F.lit(1)).alias("nr"))
