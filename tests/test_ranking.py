@@ -251,3 +251,18 @@ def test_nodes_with_one_number_are_numbered_again(spark, monkeypatch):
     assert {(r.graph, r.node) for r in numbers.named(numbers.terms().select("graph", F.col("number").alias("node")), "node").collect()} == {
         (r.graph, r.node) for r in terms
     }
+
+
+def test_pagerank_ranks_nodes_that_lead_nowhere_only_once(spark, monkeypatch):
+    rows = [("g", f"<n{i}>", "<p>", f"<n{(i + 1) % 5}>") for i in range(5)] + [("g", f"<n{i % 5}>", "<name>", f'"{i}"') for i in range(100)]
+    t = spark.createDataFrame(rows, "graph string, subject string, predicate string, object string")
+    ranked, measured = [], pagerank.checkpoint_measured
+
+    def counted(df):
+        stored = measured(df)
+        ranked.append(stored[1])
+        return stored
+
+    monkeypatch.setattr(pagerank, "checkpoint_measured", counted)
+    assert pagerank.pagerank(t, iterations=4).count() == 105
+    assert ranked == [5, 5, 5, 105]
