@@ -77,6 +77,18 @@ def test_shared_midpoint_does_not_multiply_requests(spark):
     assert found == {(f"<s{i}>", "<C>", f"<x{i}>", f"<e{i}>") for i in range(n)}
 
 
+def test_shared_end_is_stored_once_for_all_requests(spark):
+    # Thirty requests start at one hub with fifty edges; their ends have one edge each.
+    rows = [("g", f"<x{i}>", "<type>", "<hub>") for i in range(50)] + [("g", f"<x{i}>", "<near>", f"<e{i}>") for i in range(30)]
+    t = spark.createDataFrame(rows, "graph string, subject string, predicate string, object string")
+    pairs = spark.createDataFrame([("g", "<hub>", f"<e{i}>") for i in range(30)], "graph string, start string, end string")
+    edges = an.paths.EndpointEdges(t, pairs, ["graph", "start", "end"])
+    assert edges.near.count() == 50 + 30
+    # The hub's edges are not followed for each request, as every end has fewer.
+    assert [side.count() for side in edges.by_side("BF", F.lit(True))] == [0, 30]
+    assert {tuple(r.nodes) for r in an.paths.pattern_paths(edges, 6).collect()} == {("<hub>", f"<x{i}>", f"<e{i}>") for i in range(30)}
+
+
 def test_first_paths_of_many_parallel_triples(spark):
     """S and E are linked to two midpoints by a thousand predicates each: two million paths, of which thirty are asked for."""
     links = [(n, f"<p{i:04}>", m) for i in range(1000) for n, m in [("<S>", "<m1>"), ("<m1>", "<E>"), ("<S>", "<m2>"), ("<m2>", "<E>")]]
