@@ -244,6 +244,20 @@ def test_comments_may_hold_line_separators(spark):
     assert [r.status for r in ntriples.classify_lines(lines).orderBy("line_no").collect()] == ["valid", "valid", "skipped", "bad"]
 
 
+@pytest.mark.parametrize(("parser", "matches"), [(ntriples.read_ntriples, 1)])
+def test_a_line_is_matched_once(spark, capsys, parser, matches):
+    parser(lines_df(spark, "<a:s> <a:p> <a:o> .")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_replace(value") == 1
+    assert plan.count("regexp_replace(value") + plan.count("regexp_extract(value") == matches
+
+
+def test_line_feeds_in_a_line_stay_in_its_literal(spark):
+    values = ['<a:s> <a:p> "one\ntwo" .', "<a:s> <a:p>\n<a:o> .", "\n<a:s>\n<a:p>"]
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "path string, line_no long, value string")
+    assert [(r.status, r.object) for r in ntriples.classify_lines(lines).orderBy("line_no").collect()] == [("valid", '"one\ntwo"'), ("bad", None), ("bad", None)]
+
+
 def test_all_requests_and_published_rankings(spark, data_dir, tmp_path):
     tables, root = f"{data_dir}/sf0.001", str(tmp_path / "store")
     ranked = loading.publish_rankings(spark, tables, root)
