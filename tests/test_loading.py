@@ -244,8 +244,9 @@ def test_comments_may_hold_line_separators(spark):
     assert [r.status for r in ntriples.classify_lines(lines).orderBy("line_no").collect()] == ["valid", "valid", "skipped", "bad"]
 
 
-@pytest.mark.parametrize(("parser", "matches"), [(ntriples.read_ntriples, 1)])
+@pytest.mark.parametrize(("parser", "matches"), [(ntriples.read_ntriples, 1), (turtle.read_turtle, 4)])
 def test_a_line_is_matched_once(spark, capsys, parser, matches):
+    # Turtle lines are also matched as declarations: for the name declared, and for names and namespaces of a file.
     parser(lines_df(spark, "<a:s> <a:p> <a:o> .")).explain()
     plan = capsys.readouterr().out
     assert plan.count("regexp_replace(value") == 1
