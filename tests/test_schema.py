@@ -1,7 +1,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tripleframe.operators import schema
+from tripleframe.operators import components, schema
 from tripleframe.operators.components import connected_components
 from tripleframe.plans import schema as sc
 from tripleframe.sources.triples import read_triples
@@ -82,3 +82,13 @@ def test_untyped_nodes_lists_only_predicates_with_dropped_triples(spark):
     rows = [("a", kind, "C"), ("b", kind, "C"), ("C", kind, "C"), ("a", "knows", "b"), ("a", "likes", "b"), ("a", "likes", "x"), ("x", "says", '"hi"')]
     t = spark.createDataFrame([("g", *r) for r in rows], "graph string, subject string, predicate string, object string")
     assert {tuple(r) for r in schema.untyped_nodes(t).collect()} == {("g", "likes", 2, 1, 0, 1, 0), ("g", "says", 1, 1, 1, 0, 1)}
+
+
+def test_components_are_found_by_number(spark, monkeypatch):
+    # A node that most others end up linked to has a row for each of them, so rounds must not carry terms.
+    seen, stars = [], components.stars
+    monkeypatch.setattr(components, "stars", lambda links: seen.append(links.dtypes) or stars(links))
+    t = spark.createDataFrame([("g", "<b>", "<p>", "<a>"), ("g", "<c>", "<p>", "<b>"), ("g", "<d>", "<p>", '"x"')], "graph string, subject string, predicate string, object string")
+    rows = sorted(tuple(r) for r in connected_components(t).collect())
+    assert rows == [("g", "<a>", "<a>", 3), ("g", "<b>", "<a>", 3), ("g", "<c>", "<a>", 3), ("g", "<d>", "<d>", 1)]
+    assert dict(seen[0])["a"] == dict(seen[0])["b"] == "bigint"

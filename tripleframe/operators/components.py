@@ -3,7 +3,8 @@
 Links are rewired until each component is a star around its smallest node. In each round a node's larger
 neighbours move to its smallest neighbour, and then its smaller neighbours do. Links never become more
 than at the start, long chains shrink quickly, and each step is a grouped minimum and one equi-join, so a
-node with very many links is an ordinary skewed join for adaptive execution. Rounds are checkpointed.
+node with very many links is an ordinary skewed join for adaptive execution. Rounds are checkpointed. They know
+nodes by number (``operators.numbering``), so that the node which most others end up linked to costs a task little memory.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import is_resource
+from tripleframe.operators.numbering import NodeNumbers
+from tripleframe.session import broadcast_if_small, cut_lineage
 from tripleframe.sources.triples import graph_nodes
 from tripleframe.vocab import RDF_TYPE
 
@@ -51,10 +54,16 @@ def connected_components(t: DataFrame) -> DataFrame:
     component by itself.
     """
     linked = t.filter((F.col("predicate") != F.lit(RDF_TYPE)) & is_resource("subject") & is_resource("object") & (F.col("subject") != F.col("object")))
+    # Literals are left out, as nobody asks for their numbers.
+    resources = F.when(is_resource("object"), F.col("object")).otherwise(F.col("subject"))
+    numbers = NodeNumbers(t.select("graph", "subject", resources.alias("object")))
     ends = F.greatest("subject", "object").alias("a"), F.least("subject", "object").alias("b")
-    heads = stars(linked.select("graph", *ends).distinct())
-    sizes = heads.groupBy("graph", F.col("b").alias("component")).agg((F.count(F.lit(1)) + 1).alias("size"))
-    nodes = graph_nodes(t).filter(is_resource("node"))
-    placed = nodes.join(heads.select("graph", F.col("a").alias("node"), F.col("b").alias("head")), ["graph", "node"], "left")
-    placed = placed.select("graph", "node", F.coalesce("head", "node").alias("component"))
-    return placed.join(sizes, ["graph", "component"], "left").select("graph", "node", "component", F.coalesce("size", F.lit(1)).cast("long").alias("n_nodes"))
+    pairs = linked.select("graph", numbers.of("graph", "subject").alias("subject"), numbers.of("graph", "object").alias("object"))
+    heads = stars(pairs.select("graph", *ends).distinct()).select("graph", F.col("a").alias("number"), F.col("b").alias("head"))
+    nodes = graph_nodes(t).filter(is_resource("node")).withColumn("number", numbers.of("graph", "node"))
+    placed = cut_lineage(nodes.join(heads, ["graph", "number"], "left").select("graph", "node", F.coalesce("head", "number").alias("head")))
+    whole = placed.groupBy("graph", "head").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("n_nodes"))
+    # Nodes alone need no join. The others' components are few if one of them is very large.
+    joined = broadcast_if_small(cut_lineage(whole.filter("n_nodes > 1")))
+    found = placed.join(joined, ["graph", "head"], "left")
+    return found.select("graph", "node", F.coalesce("component", "node").alias("component"), F.coalesce("n_nodes", F.lit(1)).cast("long").alias("n_nodes"))
