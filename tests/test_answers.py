@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from tests.test_plans import physical_plan
 from tripleframe.operators import paths
 from tripleframe.plans import answers as an
 
@@ -77,6 +78,16 @@ def test_shared_midpoint_does_not_multiply_requests(spark):
     assert found == {(f"<s{i}>", "<C>", f"<x{i}>", f"<e{i}>") for i in range(n)}
 
 
+def test_few_first_hops_meet_the_triples_without_shuffling_them(spark):
+    rows = [("g", f"<n{i}>", "<next>", f"<n{i + 1}>") for i in range(50)]
+    t = spark.createDataFrame(rows, "graph string, subject string, predicate string, object string")
+    pairs = spark.createDataFrame([("g", "<n0>", "<n3>"), ("g", "<n9>", "<n12>")], "graph string, start string, end string")
+    edges = an.paths.EndpointEdges(t, pairs, ["graph", "start", "end"])
+    assert all("SortMergeJoin" not in physical_plan(half) for half in an.paths.half_paths(edges, "FFF", F.lit(True)))
+    found = {tuple(r.nodes) for r in an.paths.pattern_paths(edges, 7).collect()}
+    assert found == {("<n0>", "<n1>", "<n2>", "<n3>"), ("<n9>", "<n10>", "<n11>", "<n12>")}
+
+
 def test_shared_end_is_stored_once_for_all_requests(spark):
     # Thirty requests start at one hub with fifty edges; their ends have one edge each.
     rows = [("g", f"<x{i}>", "<type>", "<hub>") for i in range(50)] + [("g", f"<x{i}>", "<near>", f"<e{i}>") for i in range(30)]
